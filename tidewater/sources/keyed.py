@@ -20,41 +20,50 @@ def read_if_exists(spark, path: str):
         return None
 
 
-def first_per_key(df: DataFrame, key: str, order) -> DataFrame:
-    """One row per ``key``: the row with the smallest ``order`` value.
+def first_per_key(df: DataFrame, key: str, order, largest: bool = False) -> DataFrame:
+    """One row per ``key``: the row with the smallest (or largest) ``order``.
 
-    An aggregate (``min_by`` over the whole row) instead of a window, so a hot key
-    is combined map-side rather than sorted in one task.
+    ``order`` is a column name, a Column or a list of them, compared left to right.
+    An aggregate (``min_by``/``max_by`` over the whole row) instead of a window, so
+    a hot key is combined map-side rather than sorted in one task.
     """
     cols = df.columns
-    order_col = F.col(order) if isinstance(order, str) else order
+    orders = order if isinstance(order, (list, tuple)) else [order]
+    rank = F.struct(*[F.col(o) if isinstance(o, str) else o for o in orders])
+    pick = F.max_by if largest else F.min_by
     return (
         df.groupBy(key)
-        .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), order_col).alias("_row"))
+        .agg(pick(F.struct(*[F.col(f"`{c}`") for c in cols]), rank).alias("_row"))
         .select("_row.*")
     )
 
 
-def insert_new(existing: DataFrame | None, batch: DataFrame, key: str, order):
+def insert_new(existing: DataFrame | None, batch: DataFrame, key: str, order, largest: bool = False):
     """Rows of ``batch`` to insert and the conflicting rows.
 
-    A batch row conflicts when its key is already stored, or when an earlier row of
-    the batch (smaller ``order``) carries the same key. Returns ``(inserted, conflicts)``.
+    A batch row conflicts when its key is already stored, or when another row of
+    the batch with the same key ranks first by ``order`` (column names). Returns
+    ``(inserted, conflicts)``; rows tied with the winner on key and order count as
+    the winner.
     """
     fresh = batch if existing is None else batch.join(existing.select(key), key, "left_anti")
-    inserted = first_per_key(fresh, key, order)
-    order_name = order if isinstance(order, str) else None
-    join_keys = [key, order_name] if order_name else [key]
+    inserted = first_per_key(fresh, key, order, largest)
+    orders = list(order) if isinstance(order, (list, tuple)) else [order]
+    join_keys = [key] + [o for o in orders if isinstance(o, str)]
     conflicts = batch.join(inserted.select(*join_keys), join_keys, "left_anti")
     return inserted, conflicts
 
 
-def insert_into(spark, path: str, batch: DataFrame, key: str, order) -> int:
-    """Appends the new rows of ``batch`` to the keyed table at ``path``; returns conflicts."""
+def insert_into(spark, path: str, batch: DataFrame, key: str, order, largest: bool = False) -> DataFrame:
+    """Appends the new rows of ``batch`` to the keyed table at ``path``.
+
+    Keys already stored are skipped, so repeating a load is a no-op. Returns the
+    conflicting rows (not yet computed).
+    """
     existing = read_if_exists(spark, path)
-    inserted, conflicts = insert_new(existing, batch, key, order)
+    inserted, conflicts = insert_new(existing, batch, key, order, largest)
     inserted.write.mode("append").parquet(path)
-    return conflicts.count()
+    return conflicts
 
 
 def lookup(ids: DataFrame, docs: DataFrame, key: str, fields) -> DataFrame:
