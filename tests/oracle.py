@@ -29,14 +29,14 @@ def norm(v, places=6):
         return round(v, places)
     if isinstance(v, decimal.Decimal):
         return round(float(v), places)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, places) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x, places)) for k, x in v.items()))
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x, places) for x in v)
     return v
 
 
