@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.sampling import sample_texts
 from tidewater.llm.schemas import keyed
-from tidewater.llm.words import split_words, text_slices
+from tidewater.llm.words import mix, split_words, text_slices
 from tidewater.sources.tables import read_table
 
 #: A word is bytes of letters, in lower case; scripts other than ASCII count as letters.
@@ -50,18 +50,27 @@ def _counts(texts: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def telling_words(texts: pa.Array, flagged: np.ndarray, least: int = 5, odds: float = 6.0, strength: float = 20.0) -> np.ndarray:
-    """Sorted hashes of words that ``flagged`` texts hold far more often than others:
-    in at least ``least`` of them, ``odds`` times as often, and with a
-    log-likelihood ratio of at least ``strength``."""
+    """Sorted hashes of words that ``flagged`` texts use far more often than others.
+
+    A use is a distinct pair of a word and the word before it, so a passage that
+    many copies of one text repeat counts once. A telling word has at least
+    ``least`` uses in flagged texts, ``odds`` times the share it has elsewhere, and
+    a log-likelihood ratio of at least ``strength``.
+    """
     found = split_words(texts, lower=True, gaps=_GAPS)
-    text = np.repeat(np.arange(len(texts)), np.diff(found.first))
-    words, index = np.unique(found.hashes(), return_inverse=True)
-    seen = np.unique(index.astype(np.int64) * len(texts) + text)
-    word, text = seen // len(texts), seen % len(texts)
-    a = np.bincount(word[flagged[text]], minlength=len(words)).astype(float)
-    b = np.bincount(word[~flagged[text]], minlength=len(words)).astype(float)
-    n, m = max(flagged.sum(), 1), max((~flagged).sum(), 1)
-    share = (a + b) / (n + m)
+    hashes = found.hashes()
+    before = np.concatenate([np.zeros(1, np.uint64), hashes[:-1]])[: len(hashes)]
+    before[found.first[:-1][found.first[:-1] < len(hashes)]] = 0
+    marked = np.repeat(flagged, np.diff(found.first))
+    words, word = np.unique(hashes, return_inverse=True)
+    use = mix(hashes + before * np.uint64(3))
+
+    def uses(where: np.ndarray) -> np.ndarray:
+        return np.bincount(word[where][np.unique(use[where], return_index=True)[1]], minlength=len(words)).astype(float)
+
+    a, b = uses(marked), uses(~marked)
+    n, m = max(a.sum(), 1), max(b.sum(), 1)
+    share = np.maximum(a + b, 1) / (n + m)
     ratio = 2 * (a * np.log(np.maximum(a, 1e-9) / (n * share)) + b * np.log(np.maximum(b, 1e-9) / (m * share)))
     return words[(a >= least) & (a / n >= odds * b / m) & (ratio >= strength)]
 
