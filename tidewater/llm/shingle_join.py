@@ -10,14 +10,17 @@ segment's subset, and only documents that share one are compared.
 * Not every subset is filed. Two similar sets share all but a known number of
   subsets, so each may leave out that surplus, provided both leave out the same
   ones: those that cost most. A subset costs what it drags in, the number of
-  documents with the same one, as counted over the whole corpus. That leaves out
-  empty segments and segments full of a passage that many documents quote.
+  documents with the same one, as counted over the whole corpus; of equally
+  common ones the shorter costs more. That leaves out empty segments and segments
+  full of a passage that many documents quote.
 * Sets of 4 to 7 shingles may differ in one only. They are filed as one segment
   with all its one-deletion neighbours, which costs less than cutting them up.
 
-Candidates are verified on all their shingles. Within a group of documents that
-share a subset, all are first compared with the first of them only; pairs that are
-still in different components are compared after that.
+Similar sets share more than one filed subset, and their sizes say how many at
+least. Pairs that share fewer are no candidates; the others are verified on all
+their shingles. Within a group of documents that share a subset, all are first
+compared with the first of them only; pairs that are still in different components
+are compared after that.
 """
 
 from __future__ import annotations
@@ -71,12 +74,31 @@ def _segments(end: int) -> int:
     return 1 if end <= 7 else end * 3 // 10 + 3
 
 
-def _subsets(shingles: np.ndarray, end: int) -> np.ndarray:
-    """A hash of each segment's subset."""
+def _subsets(shingles: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each segment's subset, and how many shingles it has."""
     m = _segments(end)
     sums = np.zeros(m, np.uint64)
-    np.add.at(sums, (mix(shingles + np.uint64(end)) % np.uint64(m)).astype(np.int64), mix(shingles ^ np.uint64(0xA5A5A5A5)))
-    return mix(sums + np.arange(m, dtype=np.uint64) * np.uint64(0x100000001B3) + np.uint64(end))
+    segment = (mix(shingles + np.uint64(end)) % np.uint64(m)).astype(np.int64)
+    np.add.at(sums, segment, mix(shingles ^ np.uint64(0xA5A5A5A5)))
+    hashes = _marked(mix(sums + np.arange(m, dtype=np.uint64) * np.uint64(0x100000001B3) + np.uint64(end)), end)
+    return hashes, np.bincount(segment, minlength=m)
+
+
+def _marked(hashes: np.ndarray, end: int) -> np.ndarray:
+    """The lowest six bits name the band: how many bits its largest size has."""
+    return (hashes & ~np.uint64(63)) | np.uint64(int(end).bit_length())
+
+
+def _least_shared(percent: int) -> str:
+    """Condition on ``n``, ``n_b`` (set sizes), ``band`` and ``shared``: whether two sets
+    share as many filed subsets of a band as similar ones do at least.
+
+    They agree in all segments but (n + n_b) / 9, and of those each leaves out only
+    the costliest, the same ones.
+    """
+    segments = "((shiftleft(1L, band) - 1) * 3 div 10 + 3)"
+    filed = f"least({segments}, least(n, n_b) div 4 + 1)"
+    return f"100 * least(n, n_b) >= {percent} * greatest(n, n_b) and (band <= 3 or shared >= {filed} - (n + n_b) div 9)"
 
 
 def _slots(subsets: np.ndarray) -> np.ndarray:
@@ -87,14 +109,14 @@ def signatures(shingles: np.ndarray, cost: np.ndarray) -> np.ndarray:
     """The hashes under which a set is filed. ``cost``: the rank of each slot."""
     n, out = len(shingles), []
     for end in _bands(n) if n else []:
-        subsets = _subsets(shingles, end)
+        subsets, sizes = _subsets(shingles, end)
         if len(subsets) == 1:
             if n >= 4:  # one-deletion neighbours
                 each = mix(shingles ^ np.uint64(0xA5A5A5A5))
-                subsets = np.append(subsets, mix(each.sum(dtype=np.uint64) - each + np.uint64(end)))
+                subsets = np.append(subsets, _marked(mix(each.sum(dtype=np.uint64) - each + np.uint64(end)), end))
         else:
             # a set that is similar to this one, up to 5 n / 4 large, differs in n / 4 shingles at most
-            subsets = subsets[np.lexsort((subsets, cost[_slots(subsets)]))][: n // 4 + 1]
+            subsets = subsets[np.lexsort((subsets, -sizes, cost[_slots(subsets)]))][: n // 4 + 1]
         out.append(subsets)
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
@@ -106,7 +128,7 @@ def _subset_costs(docs: DataFrame) -> np.ndarray:
         total = np.zeros(COST_SLOTS, np.int64)
         for batch in batches:
             for _, texts in text_slices(batch.column("text")):
-                found = [_subsets(s, end) for s in shingle_sets(texts) if len(s) > 7 for end in _bands(len(s))]
+                found = [_subsets(s, end)[0] for s in shingle_sets(texts) if len(s) > 7 for end in _bands(len(s))]
                 if found:
                     total += np.bincount(_slots(np.concatenate(found)), minlength=COST_SLOTS)
         used = np.flatnonzero(total)
@@ -179,28 +201,43 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
         raise ValueError("documents are filed for a similarity of 80 percent or more")
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = _sets(docs, _subset_costs(docs))
+    sets = _sets(docs, _subset_costs(docs)).checkpoint()
 
     # equal sets are one class, filed once under its smallest document
-    classes = sets.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.min_by("filed", "doc_id").alias("filed"))
+    classes = sets.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.min_by("filed", "doc_id").alias("filed"), F.max("n_shingles").alias("n"))
     order = Window.partitionBy("key").orderBy("doc_id")
     filed = (
-        classes.select("doc_id", F.explode("filed").alias("key"))
-        .withColumns({"head": F.first("doc_id").over(order), "next": F.lead("doc_id").over(order)})
-        .where("doc_id != head or next is not null")  # subsets of one class alone are done
-        .select("key", "doc_id", "head")
+        classes.select("doc_id", "n", F.explode("filed").alias("key"))
+        .withColumns({"head": F.first("doc_id").over(order), "n_head": F.first("n").over(order), "next": F.lead("doc_id").over(order)})
+        .where("doc_id != head or next is not null")  # a subset that one class alone has is done
+        .drop("next")
         .checkpoint()
     )
-    tried = filed.where("doc_id != head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
+    band = (F.col("key").bitwiseAND(63)).cast("int").alias("band")
+    tried = (
+        filed.where("doc_id != head")
+        .groupBy(F.col("head").alias("a"), F.col("doc_id").alias("b"), F.col("n_head").alias("n_b"), "n", band)
+        .agg((4 * F.count("*")).alias("shared"))  # other documents head some of the groups that a pair shares
+        .where(_least_shared(percent))
+        .select("a", "b")
+        .distinct()
+    )
     links = _verified(tried, docs, percent).checkpoint()
     joined = connected_components(links).toDF("doc_id", "component")
 
     # a group whose documents are not one component yet: compare across its components
-    open_ = filed.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    several = open_.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    left = open_.join(several, "key").select("key", "doc_id", "component")
-    right = left.toDF("key", "b", "other")
-    rest = left.join(right, "key").where("doc_id < b and component != other").select(F.col("doc_id").alias("a"), "b").distinct()
+    parts = filed.join(joined, "doc_id", "left").select("key", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
+    several = parts.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
+    left = parts.join(several, "key")
+    rest = (
+        left.join(left.toDF("key", "b", "n_b", "other"), "key")
+        .where(f"doc_id < b and component != other and 100 * least(n, n_b) >= {percent} * greatest(n, n_b)")
+        .groupBy(F.col("doc_id").alias("a"), "b", "n", "n_b", band)
+        .agg(F.count("*").alias("shared"))
+        .where(_least_shared(percent))
+        .select("a", "b")
+        .distinct()
+    )
     more = _verified(rest.join(tried, ["a", "b"], "left_anti"), docs, percent)
     found = connected_components(links.union(more)).toDF("least", "component")
 
