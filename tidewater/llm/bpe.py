@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.llm.pieces import byte_level, share_file, shared_settings
+from tidewater.llm.pieces import byte_level, byte_letters, share_file, shared_settings
 from tidewater.llm.schemas import keyed
 from tidewater.sources.tables import read_table
 
@@ -27,19 +27,11 @@ from tidewater.sources.tables import read_table
 REMEMBERED = 600_000
 
 
-def _byte_letters() -> dict[str, int]:
-    """The letters that stand for bytes in byte-level vocabularies: printable ones for
-    themselves, the rest from U+0100 on."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in set(plain)]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
-
-
 class Codec:
     """Encodes and decodes with the vocabulary of a tokenizer file (parsed JSON)."""
 
     def __init__(self, settings: dict):
-        letters = _byte_letters()
+        letters = byte_letters()
         vocab = settings["model"]["vocab"]
         self.split = byte_level(settings)
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
@@ -80,6 +72,7 @@ class Codec:
         after[ends[1:][ends[1:] > 0] - 1] = n
         before[ends[:-1][ends[:-1] < n]] = -1
         symbol = np.append(symbol, -1)  # stands after each word's end
+        merged = np.zeros(n + 1, bool)
         places: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
 
@@ -104,7 +97,10 @@ class Codec:
         while active:
             rank = heappop(active)
             lists = places.pop(rank)
-            at = lists[0] if len(lists) == 1 else np.unique(np.concatenate(lists))
+            at = lists[0]
+            if len(lists) > 1:
+                at = np.sort(np.concatenate(lists))
+                at = at[np.append(True, at[1:] != at[:-1])]
             left, right = self.left[rank], self.right[rank]
             at = at[(symbol[at] == left) & (symbol[after[at]] == right)]
             if left == right and len(at) > 1:  # in a run of equal symbols, every other pair merges
@@ -120,7 +116,9 @@ class Codec:
             follows = after[at] < n
             before[after[at][follows]] = at[follows]
             ahead = before[at]
-            add(np.unique(np.concatenate([at, ahead[ahead >= 0]])))
+            merged[at] = True
+            add(np.concatenate([at, ahead[(ahead >= 0) & ~merged[ahead]]]))
+            merged[at] = False
         kept = symbol[:n] >= 0
         return symbol[:n][kept].astype(np.int32), np.concatenate([[0], np.cumsum(kept)])[ends]
 

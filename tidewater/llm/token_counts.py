@@ -10,6 +10,7 @@ counts are spliced there. Where an overlap has no such place it is widened.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.llm.pieces import byte_level, share_file, shared_text
+from tidewater.llm.pieces import byte_level, byte_letters, share_file, shared_text
 from tidewater.llm.schemas import keyed
 from tidewater.sources.tables import read_table
 
@@ -27,51 +28,44 @@ STEP, OVERLAP = 50_000, 500
 REMEMBERED = 500_000
 
 
+class _PieceCounts(dict):
+    """Tokens of each piece met so far; the library's model encodes a new one."""
+
+    def __init__(self, settings: str, special: list[str]):
+        from tokenizers import Tokenizer
+
+        self.model = Tokenizer.from_str(settings).model
+        self.special = set(special)
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+
+    def __missing__(self, piece: str) -> int:
+        if len(self) > REMEMBERED:
+            self.clear()
+        n = self[piece] = 1 if piece in self.special else len(self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters)))
+        return n
+
+
 class TokenCounter:
     """Counts tokens as the tokenizer file ``settings`` (JSON text) does."""
 
     def __init__(self, settings: str, step: int = STEP, overlap: int = OVERLAP):
-        import json
-
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(settings)
         parsed = json.loads(settings)
         self.split = byte_level(parsed)
-        self.margin = max([1, *(len(t["content"]) for t in parsed["added_tokens"])])
+        special = [t["content"] for t in parsed["added_tokens"]]
+        self.margin = max([1, *map(len, special)])
         self.step, self.overlap = step, overlap
-        self.known: dict[str, int] = {}
-
-    def learn(self, pieces: set[str]) -> None:
-        """Encode pieces that were not met before."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [p for p in pieces if p not in self.known]
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            self.known.update(zip(part, map(len, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)), strict=True))
+        self.known = _PieceCounts(settings, special)
 
     def encode(self, text: str, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
         """Where the pieces of text[start:stop] end, and their token counts."""
         pieces = self.split(text[start:stop])
-        try:
-            counts = list(map(self.known.__getitem__, pieces))
-        except KeyError:
-            self.learn(set(pieces))
-            counts = [self.known[p] if p in self.known else self._alone(p) for p in pieces]
-        return start + np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces))), np.array(counts, np.int64)
-
-    def _alone(self, piece: str) -> int:
-        return len(self.tokenizer.encode(piece, add_special_tokens=False))
+        counts = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        return start + np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces))), counts
 
     def count(self, text: str) -> int:
         size = len(text)
         if size <= self.step + self.overlap:
-            pieces = self.split(text)
-            try:
-                return sum(map(self.known.__getitem__, pieces))
-            except KeyError:
-                return int(self.encode(text, 0, size)[1].sum())
+            return sum(map(self.known.__getitem__, self.split(text)))
         total = done = start = 0
         stop = self.step + self.overlap
         ends, counts = self.encode(text, start, stop)
