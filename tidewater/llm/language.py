@@ -190,6 +190,23 @@ def _runs(best: np.ndarray, first: np.ndarray, languages: tuple[str, ...]) -> li
     return [rows[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
+_LETTER = re.compile(r"[^\W\d_]")
+
+
+def name_languages(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, list[list[dict]]]:
+    """Language, score and runs of each text, as ``identify_languages`` returns them."""
+    odds, first = label_words(texts, model)
+    counts = np.diff(first)
+    total = np.zeros((len(texts), max(len(model.languages), 1)))
+    if len(odds):
+        total[counts > 0] = np.add.reduceat(odds, first[:-1][counts > 0], axis=0)
+    lettered = np.array([n > 0 and bool(_LETTER.search(t)) for n, t in zip(counts, texts.to_pylist(), strict=True)], bool) & bool(model.languages)
+    names = np.array([*model.languages, UNDETERMINED], object)[np.where(lettered, total.argmax(axis=1), len(model.languages))]
+    scores = np.where(lettered, total.max(axis=1) / np.maximum(counts, 1), 0.0).clip(0, 1)
+    runs = _runs(odds.argmax(axis=1) if len(odds) else np.zeros(0, int), first, model.languages)
+    return names, scores, [r if ok else [] for r, ok in zip(runs, lettered, strict=True)]
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id") -> DataFrame:
     """The language of every text of ``docs`` (``key``, text).
 
@@ -200,32 +217,30 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     schema = keyed(docs, key, "lang_pred string, score double, runs array<struct<lang string, words int>>")
-    letter = re.compile(r"[^\W\d_]")
+    kind = pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int32())]))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
-        names = np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
             for at, texts in text_slices(batch.column("text")):
-                odds, first = label_words(texts, model)
-                counts = np.diff(first)
-                total = np.zeros((len(texts), len(model.languages) or 1))
-                if len(odds):
-                    filled = counts > 0
-                    total[filled] = np.add.reduceat(odds, first[:-1][filled], axis=0)
-                lettered = np.array([n > 0 and bool(letter.search(t)) for n, t in zip(counts, texts.to_pylist(), strict=True)], bool)
-                lettered &= len(model.languages) > 0
-                best = np.where(lettered, total.argmax(axis=1), len(model.languages))
-                score = np.where(lettered, total.max(axis=1) / np.maximum(counts, 1), 0.0).clip(0, 1)
-                runs = [r if ok else [] for r, ok in zip(_runs(odds.argmax(axis=1) if len(odds) else np.zeros(0, int), first, model.languages), lettered, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(key).slice(at, len(texts)), pa.array(names[best], pa.string()), pa.array(score), pa.array(runs, pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int32())])))],
-                    names=schema.names,
-                )
+                names, scores, runs = name_languages(texts, sent.value)
+                yield pa.RecordBatch.from_arrays([batch.column(key).slice(at, len(texts)), pa.array(names, pa.string()), pa.array(scores), pa.array(runs, kind)], names=schema.names)
 
     return docs.select(key, "text").mapInArrow(judge, schema)
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.35) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text has a language that holds at least ``least`` of it."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in text_slices(batch.column("text")):
+                names, scores, _ = name_languages(texts, sent.value)
+                yield batch.slice(at, len(texts)).filter(pa.array((names != UNDETERMINED) & (scores >= least)))
+
+    return docs.mapInArrow(choose, docs.schema)
+
+
 def document_languages(spark: SparkSession, sf_dir: str, per_language: int = 1500, chars: int = 2000) -> DataFrame:
     """Predict the language of every document and mark those held out from fitting.
 

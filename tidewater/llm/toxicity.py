@@ -111,6 +111,13 @@ def fit_severity(texts: pa.Array, grades: np.ndarray, words: np.ndarray, steps:
     return SeverityModel(words, weights, first + np.concatenate([[0.0], np.cumsum(np.exp(gaps))]))
 
 
+def _chances(texts: pa.Array, model: SeverityModel) -> np.ndarray:
+    """P(grade > k) for each text and threshold k."""
+    text, word, n = _counts(texts, model.words)
+    line = np.bincount(text, model.weights[word] * np.log1p(n), len(texts))
+    return 1 / (1 + np.exp(np.clip(model.cuts - line[:, None], -500, 500)))
+
+
 def score_severity(docs: DataFrame, model: SeverityModel, key: str = "doc_id") -> DataFrame:
     """Severity of every text of ``docs`` (``key``, text).
 
@@ -122,12 +129,9 @@ def score_severity(docs: DataFrame, model: SeverityModel, key: str = "doc_id") -
     schema = keyed(docs, key, "severity double, grade int, toxic boolean")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
         for batch in batches:
             for at, texts in text_slices(batch.column("text")):
-                text, word, n = _counts(texts, model.words)
-                line = np.bincount(text, model.weights[word] * np.log1p(n), len(texts))
-                above = 1 / (1 + np.exp(np.clip(model.cuts - line[:, None], -500, 500)))  # P(grade > k)
+                above = _chances(texts, sent.value)
                 each = -np.diff(np.column_stack([np.ones(len(texts)), above, np.zeros(len(texts))]), axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(key).slice(at, len(texts)), pa.array(above.sum(axis=1)), pa.array(each.argmax(axis=1).astype(np.int32)), pa.array(above[:, 0] >= 0.5)], names=schema.names
@@ -136,6 +140,18 @@ def score_severity(docs: DataFrame, model: SeverityModel, key: str = "doc_id") -
     return docs.select(key, "text").mapInArrow(judge, schema)
 
 
+def drop_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text is more likely clean than toxic."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in text_slices(batch.column("text")):
+                yield batch.slice(at, len(texts)).filter(pa.array(_chances(texts, sent.value)[:, 0] < 0.5))
+
+    return docs.mapInArrow(choose, docs.schema)
+
+
 def fit_from_flags(docs: DataFrame, flags: DataFrame, per_label: int = 4000, chars: int = 4000) -> SeverityModel:
     """Fit on excerpts of documents with a 0/1 column ``toxic`` in ``flags``, at most
     about ``per_label`` of each value and ``chars`` characters long."""
