@@ -41,6 +41,12 @@ from tidewater.sources.tables import read_table
 
 #: Words in a shingle.
 SHINGLE = 5
+#: Subsets filed beyond those that one shared subset needs. Each is one more that
+#: similar sets must share, which spares most comparisons of texts with a common passage.
+SPARE = 8
+#: First documents of groups that a document is compared with before anything else. It
+#: is in fewer groups than it has shingles. Whatever this leaves open is compared later.
+HEADS = 3
 #: Counters for subsets, by hash. A busy one stands out from the average.
 COST_SLOTS = 1 << 18
 
@@ -97,7 +103,7 @@ def _least_shared(percent: int) -> str:
     the costliest, the same ones.
     """
     segments = "((shiftleft(1L, band) - 1) * 3 div 10 + 3)"
-    filed = f"least({segments}, least(n, n_b) div 4 + 1)"
+    filed = f"least({segments}, least(n, n_b) div 4 + 1 + {SPARE})"
     return f"100 * least(n, n_b) >= {percent} * greatest(n, n_b) and (band <= 3 or shared >= {filed} - (n + n_b) div 9)"
 
 
@@ -116,7 +122,7 @@ def signatures(shingles: np.ndarray, cost: np.ndarray) -> np.ndarray:
                 subsets = np.append(subsets, _marked(mix(each.sum(dtype=np.uint64) - each + np.uint64(end)), end))
         else:
             # a set that is similar to this one, up to 5 n / 4 large, differs in n / 4 shingles at most
-            subsets = subsets[np.lexsort((subsets, -sizes, cost[_slots(subsets)]))][: n // 4 + 1]
+            subsets = subsets[np.lexsort((subsets, -sizes, cost[_slots(subsets)]))][: n // 4 + 1 + SPARE]
         out.append(subsets)
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
@@ -134,7 +140,7 @@ def _subset_costs(docs: DataFrame) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], names=["slot", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    rows = docs.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).checkpoint()
     mean = rows.agg(F.sum("n") / COST_SLOTS).first()[0] or 1.0
     busy = rows.where(F.col("n") > 4 * mean).toArrow()  # at most a quarter of the slots
     cost = np.zeros(COST_SLOTS, np.uint8)
@@ -171,7 +177,10 @@ def _sets(docs: DataFrame, cost: np.ndarray) -> DataFrame:
 
 def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingle sets are similar enough."""
-    texts = docs.select("doc_id", "text")
+    # texts cross the network once, and only those of candidates are kept for the joins
+    pairs = pairs.checkpoint()
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = docs.select("doc_id", "text").join(named, "doc_id", "left_semi").checkpoint()
     both = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,7 +228,10 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
         .groupBy(F.col("head").alias("a"), F.col("doc_id").alias("b"), F.col("n_head").alias("n_b"), "n", band)
         .agg((4 * F.count("*")).alias("shared"))  # other documents head some of the groups that a pair shares
         .where(_least_shared(percent))
-        .select("a", "b")
+        .groupBy("b")
+        .agg(F.sort_array(F.collect_list(F.struct("shared", (-F.col("a")).alias("head"))), False).alias("heads"))
+        .select(F.explode(F.slice("heads", 1, HEADS)).alias("at"), "b")
+        .select((-F.col("at.head")).alias("a"), "b")
         .distinct()
     )
     links = _verified(tried, docs, percent).checkpoint()
