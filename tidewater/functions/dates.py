@@ -12,8 +12,14 @@ FEED_TIME_FORMATS = ("M/d/yyyy h:mm:ss a", "MMM d, yyyy", "MMMM d yyyy", "yyyy-M
 
 
 def parse_local_time(c, fmt: str) -> Column:
-    """Text read with one pattern as a zone-less timestamp; null when it does not fit."""
-    return F.try_to_timestamp(col_of(c), F.lit(fmt)).cast("timestamp_ntz")
+    """Text read with one pattern as a zone-less timestamp; null when it does not fit.
+
+    The text is read as UTC and counted from the epoch, so no clock change of the
+    session's time zone can move it.
+    """
+    read = F.try_to_timestamp(F.concat(col_of(c), F.lit(" +00:00")), F.lit(f"{fmt} xxx"))
+    seconds = (F.unix_micros(read).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def parse_first_format(c, formats=FEED_TIME_FORMATS) -> Column:

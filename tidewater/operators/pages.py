@@ -56,7 +56,7 @@ def org_nodes(pages: DataFrame) -> DataFrame:
 
 
 def _repo_count() -> F.Column:
-    return F.coalesce(F.size(F.col("repositories.edges")), F.lit(0)).cast("long")
+    return F.coalesce(F.array_size(F.col("repositories.edges")), F.lit(0)).cast("long")
 
 
 def flatten(orgs: DataFrame) -> DataFrame:

@@ -16,16 +16,19 @@ def best_average(reviews: DataFrame, businesses: DataFrame, scale: int = 4) -> D
     """``(name, avg_rating, count)`` per business name, best rated first, ties by name.
 
     Reviews whose business is null or unknown drop out of the inner join. Names are
-    grouped exactly as stored, so namesake businesses merge.
+    grouped exactly as stored, so namesake businesses merge. Reviews are summed per
+    business before the join, so a business with very many is one row there.
     """
-    joined = reviews.select("business_id", "review_id", "stars").join(
-        businesses.select("business_id", "name"), "business_id"
+    stars = F.col("stars")
+    sums = reviews.groupBy("business_id").agg(
+        F.sum(stars).alias("total"), F.count(stars).alias("rated"), F.count("review_id").alias("n")
     )
+    joined = sums.join(businesses.select("business_id", "name"), "business_id")
     return (
         joined.groupBy("name")
         .agg(
-            F.round(F.avg("stars"), scale).alias("avg_rating"),
-            F.count("review_id").alias("count"),
+            F.round(F.try_divide(F.sum("total"), F.sum("rated")), scale).alias("avg_rating"),
+            F.sum("n").alias("count"),
         )
         .orderBy(F.col("avg_rating").desc_nulls_last(), F.col("name").asc_nulls_last())
     )

@@ -54,7 +54,7 @@ def search_collections(collections, term: str) -> DataFrame:
             df.filter(any_string_has_token(df, term)).select(
                 F.lit(name).alias("collection"),
                 F.col(id_col).cast("string").alias("doc_id"),
-                F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("source"),
+                F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"}).alias("source"),
             )
         )
     out = parts[0]

@@ -99,7 +99,7 @@ def load_product_assignments(spark: SparkSession, base: str) -> DataFrame:
     """Keyed product-category assignment rows; the first file per key wins, later ones conflict."""
     path = f"{run_dir(spark, 'load_product_assignments')}/assignments"
     conflicts = keyed.insert_into(spark, path, catalog.product_assignments(_docs(spark, base)), "_id", ["file_name"])
-    log.info("conflicting assignment rows: %d", conflicts.count())
+    log.info("conflicting assignment keys: %d", conflicts.select("_id").distinct().count())
     return spark.read.parquet(path).select(*ASSIGNMENT_COLUMNS)
 
 

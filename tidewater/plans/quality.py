@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from tidewater.functions.text import SENTINELS
 from tidewater.operators import quality
 from tidewater.runtime import run_dir
-from tidewater.sources.files import SourceSpec, load_source
+from tidewater.sources.files import CSV_AS_IS, SourceSpec, load_source
 from tidewater.sources.tables import read_table, table_path
 
 log = logging.getLogger("tidewater.quality")
@@ -99,7 +99,7 @@ def run_validation(spark: SparkSession, config: dict) -> DataFrame:
             groups = quality.repeated_groups(df, check.get("columns")).persist(StorageLevel.MEMORY_AND_DISK)
             offenders = groups.count()
             if offenders:
-                groups.write.mode("overwrite").option("header", False).csv(f"{out}/{name}")
+                groups.write.mode("overwrite").options(header=False, **CSV_AS_IS).csv(f"{out}/{name}")
             groups.unpersist()
         else:
             raise ValueError(f"unknown check type {kind!r}")

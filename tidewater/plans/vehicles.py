@@ -213,8 +213,8 @@ FROM p LEFT JOIN vehicles v ON p.doc_id = v.doc_id
 def insert_new_vehicles(spark: SparkSession, base: str) -> DataFrame:
     """Inserts put documents whose id is new (first put wins); reports every conflicting put.
 
-    The inserted documents are appended to the collection's additions table in a
-    fresh run folder; conflicting puts (id already stored, or a later put of a new
+    The stored documents and the inserted ones are published as one collection in a
+    fresh run folder, and the inserted ones also by themselves; conflicting puts (id already stored, or a later put of a new
     id) are written beside them with their id and write id.
     """
     out = run_dir(spark, "insert_new_vehicles")
@@ -223,9 +223,12 @@ def insert_new_vehicles(spark: SparkSession, base: str) -> DataFrame:
     )
     inserted, conflicts = keyed.insert_new(_vehicles(spark, base, ["doc_id"]), puts, "doc_id", "write_id")
     inserted.write.mode("append").parquet(f"{out}/additions")
+    additions = spark.read.parquet(f"{out}/additions")
+    whole = _vehicles(spark, base, ["doc_id", *VEHICLE_FIELDS]).unionByName(additions.drop("write_id"))
+    whole.write.parquet(f"{out}/collection")
     conflicts.select("doc_id", "write_id").write.mode("overwrite").parquet(f"{out}/conflicts")
     log.info("conflicting puts: %d", spark.read.parquet(f"{out}/conflicts").count())
-    return spark.read.parquet(f"{out}/additions")
+    return additions
 
 
 INSERT_NEW_VEHICLES_SQL = f"""

@@ -10,7 +10,6 @@ replaces its own output instead of appending twice.
 
 from __future__ import annotations
 
-import json
 import sys
 from collections.abc import Callable
 
@@ -21,15 +20,14 @@ from pyspark.sql import functions as F
 from tidewater.runtime import log
 
 
-def stream_lines(spark: SparkSession, path: str, prefix: str, max_files: int | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, prefix: str, max_files: int = 200) -> DataFrame:
     """Landed lines whose ``file_path`` starts with ``prefix``, as a stream.
 
     The schema is taken from the files already there, so no inference runs per batch.
+    A micro-batch takes at most ``max_files`` files, also when a backlog waits.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     folder = path
     if _is_file(spark, path):
         # a table kept as one file: watch its folder for files of that name
@@ -46,15 +44,15 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def print_rows(rows) -> None:
-    """Console sink body: every event as one JSON line on the executor's stdout."""
-    for row in rows:
-        sys.stdout.write(json.dumps(row.asDict(), default=str) + "\n")
+    """Writes the only column of every row to the executor's stdout."""
+    for (text,) in rows:
+        sys.stdout.write(text + "\n")
 
 
 def console_sink(df: DataFrame) -> None:
-    """Sends every row to a console; each executor prints its own rows, so nothing is
-    gathered on the driver."""
-    df.foreachPartition(print_rows)
+    """Sends every row to a console as a line of JSON; each executor prints its own rows,
+    so nothing is gathered on the driver."""
+    df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).foreachPartition(print_rows)
 
 
 def batch_table_path(root: str, batch_id: int) -> str:
@@ -70,7 +68,7 @@ def run_stream(
     processing_time: str | None = None,
 ):
     """Runs ``stream`` into parquet sinks. ``sinks`` maps a name to
-    ``(transform of the batch, table folder)``.
+    ``(transform of the batch, table folder)``. ``console`` also prints what the sinks get.
 
     With ``available_now`` the query processes everything landed so far and
     stops (the job form); otherwise it keeps running on ``processing_time``
@@ -84,7 +82,8 @@ def run_stream(
                 transform(batch).write.mode("overwrite").parquet(batch_table_path(root, batch_id))
                 log.info("stream batch %d written to %s", batch_id, name)
             if console:
-                console_sink(batch)
+                for transform, _ in sinks.values():
+                    console_sink(transform(batch))
         finally:
             batch.unpersist()
 
