@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.sampling import sample_texts
 from tidewater.llm.schemas import keyed
-from tidewater.llm.words import mix, split_words, text_slices
+from tidewater.llm.words import hash_words, mix, text_slices
 from tidewater.sources.tables import read_table
 
 #: A word is bytes of letters, in lower case; scripts other than ASCII count as letters.
@@ -35,8 +35,7 @@ class SeverityModel(NamedTuple):
 
 def _counts(texts: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, index in ``words``, occurrences) for each telling word of each text."""
-    found = split_words(texts, lower=True, gaps=_GAPS)
-    hashes = found.hashes()
+    hashes, first = hash_words(texts, lower=True, gaps=_GAPS)
     if not len(words) or not len(hashes):
         return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
     maybe = np.zeros(1 << 16, bool)
@@ -44,7 +43,7 @@ def _counts(texts: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     at = np.flatnonzero(maybe[hashes & np.uint64(0xFFFF)])
     index = np.searchsorted(words, hashes[at]).clip(0, len(words) - 1)
     true = words[index] == hashes[at]
-    text = np.searchsorted(found.first, at[true], side="right") - 1
+    text = np.searchsorted(first, at[true], side="right") - 1
     pairs, n = np.unique(text * len(words) + index[true], return_counts=True)
     return pairs // len(words), pairs % len(words), n.astype(float)
 
@@ -57,11 +56,10 @@ def telling_words(texts: pa.Array, flagged: np.ndarray, least: int = 5, odds: fl
     ``least`` uses in flagged texts, ``odds`` times the share it has elsewhere, and
     a log-likelihood ratio of at least ``strength``.
     """
-    found = split_words(texts, lower=True, gaps=_GAPS)
-    hashes = found.hashes()
+    hashes, first = hash_words(texts, lower=True, gaps=_GAPS)
     before = np.concatenate([np.zeros(1, np.uint64), hashes[:-1]])[: len(hashes)]
-    before[found.first[:-1][found.first[:-1] < len(hashes)]] = 0
-    marked = np.repeat(flagged, np.diff(found.first))
+    before[first[:-1][first[:-1] < len(hashes)]] = 0
+    marked = np.repeat(flagged, np.diff(first))
     words, word = np.unique(hashes, return_inverse=True)
     use = mix(hashes + before * np.uint64(3))
 

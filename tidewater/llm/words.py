@@ -103,6 +103,19 @@ def split_words(texts: pa.Array, lower: bool = False, gaps: np.ndarray = SPACE)
     return Words(data, bounds, starts, ends, np.searchsorted(starts, bounds))
 
 
+def hash_words(texts: pa.Array, lower: bool = False, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of all texts in a row, and each text's first word, then their number.
+
+    The working arrays hold one slice at a time, however long all texts are.
+    """
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for _, part in text_slices(texts):
+        words = split_words(part, lower, gaps)
+        hashes.append(words.hashes())
+        counts.append(np.diff(words.first))
+    return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
+
+
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of ``size`` consecutive words; fewer words give none."""
     n = max(0, len(hashes) - size + 1)
