@@ -36,7 +36,7 @@ from pyspark.sql.window import Window
 from tidewater.llm.components import connected_components
 from tidewater.llm.schemas import keyed
 from tidewater.llm.words import mix, split_words, text_slices, windows
-from tidewater.runtime import checkpoint_root
+from tidewater.runtime import checkpoint_root, run_dir
 from tidewater.sources.tables import read_table
 
 #: Words in a shingle.
@@ -107,6 +107,14 @@ def _least_shared(percent: int) -> str:
     return f"100 * least(n, n_b) >= {percent} * greatest(n, n_b) and (band <= 3 or shared >= {filed} - (n + n_b) div 9)"
 
 
+def _spared(n: str, band: str) -> str:
+    """How many of its filed subsets a set of ``n`` can do without in a band: one fewer
+    than it shares with any similar set. If every set leaves out that many of the most
+    common ones, similar sets still meet in another."""
+    end = f"(shiftleft(1L, {band}) - 1)"
+    return f"if({band} <= 3, 0, least({SPARE}, {end} * 3 div 10 + 2 - least({n} div 4, 2 * {end} div 9)))"
+
+
 def _slots(subsets: np.ndarray) -> np.ndarray:
     return (subsets >> np.uint64(64 - COST_SLOTS.bit_length() + 1)).astype(np.int64)
 
@@ -175,12 +183,20 @@ def _sets(docs: DataFrame, cost: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(build, schema)
 
 
+def _kept(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of ``rows`` with a table in the shared checkpoint folder. Its
+    columns are compressed, so it takes far less room than a checkpoint of the rows."""
+    folder = run_dir(rows.sparkSession, "shingle_join")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingle sets are similar enough."""
     # texts cross the network once, and only those of candidates are kept for the joins
-    pairs = pairs.checkpoint()
+    pairs = _kept(pairs)
     named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(named, "doc_id", "left_semi").checkpoint()
+    texts = _kept(docs.select("doc_id", "text").join(named, "doc_id", "left_semi"))
     both = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,17 +226,16 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
         raise ValueError("documents are filed for a similarity of 80 percent or more")
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = _sets(docs, _subset_costs(docs)).checkpoint()
+    sets = _kept(_sets(docs, _subset_costs(docs)))
 
     # equal sets are one class, filed once under its smallest document
     classes = sets.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.min_by("filed", "doc_id").alias("filed"), F.max("n_shingles").alias("n"))
     order = Window.partitionBy("key").orderBy("doc_id")
-    filed = (
+    filed = _kept(
         classes.select("doc_id", "n", F.explode("filed").alias("key"))
         .withColumns({"head": F.first("doc_id").over(order), "n_head": F.first("n").over(order), "next": F.lead("doc_id").over(order)})
         .where("doc_id != head or next is not null")  # a subset that one class alone has is done
         .drop("next")
-        .checkpoint()
     )
     band = (F.col("key").bitwiseAND(63)).cast("int").alias("band")
     tried = (
@@ -239,13 +254,19 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     # a group whose documents are not one component yet: compare across its components
     parts = filed.join(joined, "doc_id", "left").select("key", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
-    several = parts.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    left = parts.join(several, "key")
+    several = parts.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")).where("low != high")
+    common = Window.partitionBy("doc_id", band).orderBy(F.desc("members"), "key")
+    left = _kept(
+        parts.join(several.select("key", "members"), "key")
+        .withColumns({"spared": F.expr(_spared("n", "cast(key & 63 as int)")), "rank": F.row_number().over(common)})
+        .where("rank > spared")
+        .select("key", "doc_id", "n", "component", "spared")
+    )
     rest = (
-        left.join(left.toDF("key", "b", "n_b", "other"), "key")
+        left.join(left.toDF("key", "b", "n_b", "other", "spared_b"), "key")
         .where(f"doc_id < b and component != other and 100 * least(n, n_b) >= {percent} * greatest(n, n_b)")
         .groupBy(F.col("doc_id").alias("a"), "b", "n", "n_b", band)
-        .agg(F.count("*").alias("shared"))
+        .agg((F.count("*") + F.max(F.greatest("spared", "spared_b"))).alias("shared"))
         .where(_least_shared(percent))
         .select("a", "b")
         .distinct()
