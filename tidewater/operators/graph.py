@@ -72,12 +72,15 @@ def bfs(adjacency: DataFrame, origins: DataFrame, max_depth: int) -> DataFrame:
     ``adjacency`` holds ``(node, neighbor)`` pairs in both directions; ``origins``
     one column ``node``. Each level joins the frontier to the adjacency, drops nodes
     already reached (anti join), and cuts lineage with a reliable checkpoint in the
-    session's checkpoint directory so a lost executor recomputes one level only.
+    session's checkpoint directory so a lost executor recomputes one level only. The
+    adjacency is checkpointed as well, as every level reads all of it.
     Stops early when the frontier is empty.
     """
     checkpoint_root(adjacency.sparkSession)
     frontier = origins.select("node").distinct().withColumn("distance", F.lit(0))
     frontier = frontier.checkpoint()
+    if max_depth > 0:
+        adjacency = adjacency.checkpoint()
     levels = [frontier]
     visited = frontier.select("node")
     for depth in range(1, max_depth + 1):
