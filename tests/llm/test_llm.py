@@ -148,7 +148,17 @@ def test_outlier_counts_and_verdicts(spark, sf001):
     judged = outliers.document_quality(spark, sf001)
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     share = {r.quality: r.kept for r in judged.join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
-    assert share[1] > 0.9 and share[0] < 0.5
+    assert share[1] > 0.9 and share[0] < 0.1
+
+
+def test_outlier_limit_on_held_out_labels(spark, sf001):
+    large = sf001.replace("sf0.01", "sf0.1")
+    labels = spark.read.parquet(f"{large}/labels.parquet")
+    judged = outliers.judge_quality(spark.read.parquet(f"{large}/documents.parquet"), labels.where("doc_id % 4 != 0"))
+    held_out = judged.where("not base_failed").join(labels.where("doc_id % 4 = 0"), "doc_id")
+    share = {r.quality: r.kept for r in held_out.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert share[1] > 0.99 and share[0] < 0.1
+    assert outliers.calibrated_limit(judged, labels.where("quality = 1"), 38.0) == 38.0
 
 
 def test_language_and_toxicity_on_held_out_documents(spark, sf001):

@@ -4,7 +4,8 @@ Each document becomes a short vector of transformed text statistics. For every
 language and source the centre and shape of the ordinary documents are estimated
 by minimum covariance determinant: starting from medians, each round keeps the
 three quarters of the rows nearest to the current estimate and estimates again
-from those. A document far from its group by Mahalanobis distance is rejected.
+from those. A document far from its group by Mahalanobis distance is rejected;
+labelled documents say how far is too far.
 """
 
 from __future__ import annotations
@@ -150,13 +151,31 @@ def robust_distance(rows: DataFrame, by: list[str], least_spread: tuple[float, .
     return same(near, scale).withColumn("distance", F.col("distance") / F.col("scale")).drop("scale", *names)
 
 
-def judge_quality(docs: DataFrame, tail: float = 1e-9, least_rows: int = 200) -> DataFrame:
+def calibrated_limit(judged: DataFrame, labels: DataFrame, usual: float, step: float = 0.5, steps: int = 1000) -> float:
+    """The limit for ``distance`` with the fewest wrong verdicts on labelled rows.
+
+    ``labels`` (doc_id, quality) marks junk with 0 and good text with 1. Of equally
+    good limits the one nearest to ``usual`` counts, which also stands where either
+    kind is missing. Only counts by distance, in ``steps`` of ``step``, leave the executors.
+    """
+    at = F.least(F.ceil(F.col("distance") / step), F.lit(steps)).cast("int").alias("at")
+    counts = np.zeros((2, steps + 1), np.int64)
+    for row in judged.select("doc_id", at).join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id").groupBy("quality", "at").count().collect():
+        counts[int(row["quality"]), row["at"]] = row["count"]
+    junk, good = counts
+    if not junk.any() or not good.any():
+        return usual
+    wrong = np.cumsum(junk) + good.sum() - np.cumsum(good)
+    return step * min(range(steps), key=lambda k: (wrong[k], abs(k * step - usual)))
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame | None = None, tail: float = 1e-6, least_rows: int = 200) -> DataFrame:
     """Judge every row of ``docs`` (doc_id, text, lang, source).
 
     Returns doc_id, the counts, ``base_failed`` (fewer than 20 words, or over 30 %
-    of them in repeated windows), ``distance`` and ``kept``: not failed, and not so
-    far from its group that an ordinary document would lie there with chance
-    ``tail``. Groups are language and source (null is a value of its own); one with
+    of them in repeated windows), ``distance`` and ``kept``: not failed, and not too
+    far from its group. How far is learned from ``labels`` (doc_id, quality); without
+    them it is where an ordinary document would lie with chance ``tail``. Groups are language and source (null is a value of its own); one with
     fewer than ``least_rows`` ordinary rows is judged with all small groups of its
     language. Documents that failed a limit take no part in the estimates.
     """
@@ -168,7 +187,10 @@ def judge_quality(docs: DataFrame, tail: float = 1e-9, least_rows: int = 200) ->
     sizes = good.groupBy("of_lang", "of_source").agg((F.count("*") >= least_rows).alias("large"))
     good = good.join(sizes, ["of_lang", "of_source"]).withColumn("of_source", F.when(F.col("large"), F.concat(F.lit("="), "of_source")).otherwise(""))
     judged = robust_distance(good, ["of_lang", "of_source"], LEAST_SPREAD)
-    kept = F.col("distance") <= chi_square(1 - tail, len(LEAST_SPREAD))
+    limit = chi_square(1 - tail, len(LEAST_SPREAD))
+    if labels is not None:
+        limit = calibrated_limit(judged, labels, limit)
+    kept = F.col("distance") <= limit
     out = ["doc_id", *COUNTS, "base_failed"]
     return judged.select(*out, "distance", kept.alias("kept")).unionByName(
         rows.where("base_failed").select(*out, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))
@@ -177,4 +199,4 @@ def judge_quality(docs: DataFrame, tail: float = 1e-9, least_rows: int = 200) ->
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents are ordinary text for their language and source."""
-    return judge_quality(read_table(spark, sf_dir, "documents", ["doc_id", "text", "lang", "source"]))
+    return judge_quality(read_table(spark, sf_dir, "documents", ["doc_id", "text", "lang", "source"]), read_table(spark, sf_dir, "labels", ["doc_id", "quality"]))
