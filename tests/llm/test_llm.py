@@ -115,6 +115,16 @@ def test_personal_data(spark):
     assert "[EMAIL] or x@@y" in clean[0] and "[CARD] not 4111" in clean[0] and clean[1] is None and clean[2] == ""
 
 
+def test_ibans_before_other_words(spark):
+    # numbers that are published as examples, in sentences made up for this test
+    ibans = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947", "GB82WEST12345698765432", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    rows = texts(spark, [f"pay {iban}{after}" for iban in ibans for after in ("", " BIC", " BIC ABCD", " 12 times", " 2024 EUR.", ", soon")] + ["pay BE68 5390 0754 7035 BIC"])
+    found = [[s.value for s in r.found if s.kind == "iban"] for r in pii.find_personal_data(rows).orderBy("doc_id").collect()]
+    assert found == [[iban] for iban in ibans for _ in range(6)] + [[]]
+    clean = pii.redact_personal_data(rows.where("doc_id = 1")).first().text
+    assert clean == "pay [IBAN] BIC"
+
+
 def test_packing_keeps_everything_apart(spark):
     rng = random.Random(1)
     rows = [(i, rng.choice([0, 5, 40, 99, 100, 101, 730]), rng.choice(["hot", "hot", "a", "b", None]), i % 40 if i % 3 else None) for i in range(600)] + [(600, None, None, None)]

@@ -34,6 +34,25 @@ class Kind(NamedTuple):
 #: Spans that score less are dropped. Confirmed emails, addresses, cards and phone numbers always reach it.
 LEAST_SCORE = 0.6
 
+#: Characters in an IBAN, and the countries that prescribe as many.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Each country's own length, so that a word or number after an IBAN is not taken for its end."""
+    forms = []
+    for size, countries in IBAN_COUNTRIES.items():
+        fours, rest = divmod(size - 4, 4)
+        end = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        forms.append(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{fours}}}{end}")
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(forms)})(?![A-Za-z0-9])"
+
+
 # A match can begin where the last one ended, or where no earlier character could have begun it.
 KINDS = {
     "email": Kind(
@@ -46,8 +65,8 @@ KINDS = {
     "card": Kind(r"[0-9](?:[\x20-]?[0-9])++", "", f"length({_DIGITS}) between 13 and 19 and luhn_check({_DIGITS})", 0.7, "card|visa|credit|karte|carte|tarjeta"),
     "phone": Kind(r"\+[0-9][\x20().0-9-]+[0-9]", "+", f"length({_DIGITS}) between 9 and 15", 0.6, "phone|call|tel|mobile|fax"),
     "iban": Kind(
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", "",
-        """length(replace(s.value, ' ', '')) between 15 and 34 and aggregate(
+        _iban_pattern(), "",
+        """aggregate(
              split(concat(substring(replace(s.value, ' ', ''), 5), substring(replace(s.value, ' ', ''), 1, 4)), ''), 0,
              (rest, c) -> case when c = '' then rest when c rlike '[0-9]' then (rest * 10 + int(c)) % 97 else (rest * 100 + ascii(c) - 55) % 97 end) = 1""",
         0.7, "iban|account|konto|bank",
