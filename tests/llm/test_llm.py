@@ -125,6 +125,17 @@ def test_ibans_before_other_words(spark):
     assert clean == "pay [IBAN] BIC"
 
 
+def test_near_copies_never_share_a_bin(spark):
+    words = [f"word{i}" for i in range(60)]
+    near = " ".join([*words[:-1], "other"])
+    values = [" ".join(words), near, " ".join(words).upper() + "\n", "ÀÉ Ü", "àé ü\n", "something else"]
+    docs = texts(spark, values).withColumn("source", F.col("doc_id").cast("string"))
+    bins = {r.doc_id: r.bin_id for r in packing.pack_distinct(docs).collect()}
+    assert len(bins) == 6 and len({bins[0], bins[1], bins[2]}) == 3 and bins[3] != bins[4]
+    plain = {r.doc_id: r.bin_id for r in packing.pack_texts(docs).collect()}
+    assert plain[0] != plain[2] and plain[3] != plain[4]
+
+
 def test_packing_keeps_everything_apart(spark):
     rng = random.Random(1)
     rows = [(i, rng.choice([0, 5, 40, 99, 100, 101, 730]), rng.choice(["hot", "hot", "a", "b", None]), i % 40 if i % 3 else None) for i in range(600)] + [(600, None, None, None)]

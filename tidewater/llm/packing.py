@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.shingle_join import similar_documents
 from tidewater.sources.tables import read_table
 
 #: Documents packed together; bounds the memory and the search of one task.
@@ -81,12 +82,23 @@ def pack_documents(docs: DataFrame, capacity: int, key: str = "doc_id") -> DataF
 def pack_texts(docs: DataFrame, capacity: int = 8192) -> DataFrame:
     """Pack ``docs`` (doc_id, text, source) into bins of ``capacity`` UTF-8 bytes, about 2,000 tokens.
 
-    Texts that differ only in case and white space are copies of one another.
+    Texts that differ only in case and white space are copies of one another. Near
+    copies are not looked for; ``pack_distinct`` does that.
     """
-    plain = F.lower(F.regexp_replace("text", r"\s+", " "))
-    return pack_documents(docs.select("doc_id", F.octet_length("text").alias("length"), "source", F.when(F.col("text") != "", F.xxhash64(plain)).alias("copies")), capacity)
+    plain = F.trim(F.lower(F.regexp_replace("text", r"\s+", " ")))
+    return pack_documents(docs.select("doc_id", F.octet_length("text").alias("length"), "source", F.when(plain != "", F.xxhash64(plain)).alias("copies")), capacity)
+
+
+def pack_distinct(docs: DataFrame, capacity: int = 8192) -> DataFrame:
+    """Pack ``docs`` as ``pack_texts`` does, but keep near copies apart as well.
+
+    Copies are the groups of ``similar_documents``, whatever the case of their letters.
+    """
+    groups = similar_documents(docs.select("doc_id", F.lower("text").alias("text"))).groupBy("doc_id").agg(F.min("component_id").alias("copies"))
+    sized = docs.select("doc_id", F.octet_length("text").alias("length"), "source")
+    return pack_documents(sized.join(groups, "doc_id", "left"), capacity)
 
 
 def document_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pack all documents into training sequences that mix sources and hold no copies."""
-    return pack_texts(read_table(spark, sf_dir, "documents", ["doc_id", "text", "source"]))
+    """Pack all documents into training sequences that mix sources and hold no copies or near copies."""
+    return pack_distinct(read_table(spark, sf_dir, "documents", ["doc_id", "text", "source"]))
