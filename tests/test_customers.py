@@ -18,6 +18,7 @@ def test_order_totals_by_hand(spark):
     rows = [(1, 7, 10.0), (2, 7, None), (3, 7, 20.5), (4, 8, None), (5, None, 3.0)]
     got = customers.order_totals(spark.createDataFrame(rows, "o_orderkey long, o_custkey long, o_totalprice double"))
     assert sorted(map(tuple, got.collect())) == [(7, 3, 15.25), (8, 1, None)]
+    assert "collect_list" not in got._jdf.queryExecution().toString()  # a frequent customer's orders are never held together
 
 
 @pytest.mark.parametrize(
