@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from tidewater.functions.text import SENTINELS, sentinels_to_null
 from tidewater.operators import graph, reviews as rv
+from tidewater.operators.influence import influence
 from tidewater.runtime import run_dir
 from tidewater.sources.tables import read_table, table_path
 
@@ -225,6 +226,13 @@ FROM s, LATERAL (SELECT unnest(range(1, len(s.l) + 1)) AS i) AS p
 """
 
 
+def reviewer_influence(spark: SparkSession, base: str) -> DataFrame:
+    """Everyone in the friend graph by influence, where an influential friend counts for more."""
+    friends = graph.friend_edges(read_table(spark, base, "reviewers", ["user_id", "friends"])).where("source != target")
+    edges = graph.undirected_edges(friends.toDF("from_node", "level", "to_node"))
+    return influence(edges).orderBy(F.col("influence").desc(), "node")
+
+
 def user_business_lists(spark: SparkSession, base: str) -> DataFrame:
     """Per reviewer, the businesses they reviewed in date order, repeats kept."""
     return graph.business_lists(read_table(spark, base, "reviews", ["user_id", "business_id", "date"]))
