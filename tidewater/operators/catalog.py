@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import composite_key
+from tidewater.runtime import checkpoint_root
 from tidewater.sources import keyed
 
 
@@ -127,3 +128,36 @@ def attributes(docs: DataFrame) -> DataFrame:
         F.explode_outer("e.value").alias("attr_value"),
         F.col("position").cast("int"),
     )
+
+
+def categories_below(categories: DataFrame) -> DataFrame:
+    """``(categoryId, below)``: every category with itself and all that lie below it, to any depth.
+
+    A null or 0 parent is none; a category with several parents lies below each, and all
+    members of a circle lie below each other. Each round joins the paths found so far
+    end to end, so their length doubles, and checkpoints them; it stops when no pair is new.
+    """
+    checkpoint_root(categories.sparkSession)
+    own = categories.where("categoryId is not null").select("categoryId", F.col("categoryId").alias("below"))
+    links = categories.where("parentId != 0 and categoryId is not null").select(F.col("parentId").alias("categoryId"), F.col("categoryId").alias("below"))
+    paths, before = own.union(links).distinct().checkpoint(), 0
+    while (now := paths.count()) != before:
+        before = now
+        onward = paths.select(F.col("categoryId").alias("via"), F.col("below").alias("end"))
+        longer = paths.join(onward, F.col("below") == F.col("via")).select("categoryId", F.col("end").alias("below"))
+        paths = paths.union(longer).distinct().checkpoint()
+    return paths
+
+
+def category_product_counts(categories: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(categoryId, direct_products, all_products)``: distinct skus placed in each category, and in it or anywhere below."""
+    placed = placements(docs).where("sku is not null").select("category_id", "sku").distinct()
+    ids = categories.where("categoryId is not null").select("categoryId").distinct()
+    in_it = F.when(F.col("categoryId") == F.col("below"), F.col("sku"))
+    counts = (
+        categories_below(categories)
+        .join(placed, F.col("below").cast("string") == F.col("category_id"))
+        .groupBy("categoryId")
+        .agg(F.count(in_it).alias("direct_products"), F.countDistinct("sku").alias("all_products"))
+    )
+    return ids.join(counts, "categoryId", "left").na.fill(0, ["direct_products", "all_products"])

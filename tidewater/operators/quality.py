@@ -9,7 +9,9 @@ through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -83,6 +85,42 @@ def column_profile(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
+def looked_up(values: DataFrame, known: DataFrame) -> DataFrame:
+    """``(value, rows, found)``: each distinct non-null value of the only column of ``values``,
+    how often it occurs, and whether the only column of ``known`` holds it.
+
+    Values are counted first and only then looked up, so one that a third of all rows
+    refer to is a single row in the join.
+    """
+    counted = values.toDF("value").where("value is not null").groupBy("value").agg(F.count("*").alias("rows"))
+    held = known.toDF("value").distinct().withColumn("held", F.lit(True))
+    return counted.join(held, "value", "left").select("value", "rows", F.coalesce("held", F.lit(False)).alias("found"))
+
+
+def check_references(spark: SparkSession, checks: dict[str, tuple[DataFrame, DataFrame]], out: str) -> DataFrame:
+    """Whether all values of one column occur in another, for each named pair of one-column tables.
+
+    Returns check, checked (values looked up, repeats included), dangling (those not
+    found), missing_values (distinct ones not found) and passed. The missing values of
+    failed checks, with how often each occurs, are written to ``out`` in a folder per
+    check (``check=<name>``); the counts are taken in the same pass. A failed check never
+    raises, and one without values passes.
+    """
+    found = [looked_up(values, known).select(F.lit(name).alias("check"), F.col("value").cast("string").alias("value"), "rows", "found") for name, (values, known) in checks.items()]
+    missing, counts = ~F.col("found"), Observation()
+    metrics = []
+    for i, name in enumerate(checks):
+        mine = F.col("check") == name
+        metrics += [
+            F.sum(F.when(mine, F.col("rows"))).alias(f"checked{i}"), F.sum(F.when(mine & missing, F.col("rows"))).alias(f"dangling{i}"), F.count_if(mine & missing).alias(f"missing{i}")
+        ]
+    seen = reduce(DataFrame.unionByName, found).observe(counts, *metrics)
+    seen.where(missing).select("check", "value", "rows").write.partitionBy("check").parquet(out)
+    of = {k: v or 0 for k, v in counts.get.items()}
+    verdicts = [(name, of[f"checked{i}"], of[f"dangling{i}"], of[f"missing{i}"], of[f"dangling{i}"] == 0) for i, name in enumerate(checks)]
+    return spark.createDataFrame(verdicts, "check string, checked long, dangling long, missing_values long, passed boolean")
+
+
 def row_rules(df: DataFrame, rules: dict[str, Column], table_rules: dict[str, bool] | None = None) -> DataFrame:
     """Evaluate expectations in one pass: rule, failing, passed.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tidewater.functions.text import has_token
+from tidewater.operators.ranking import number_rows
 
 
 def term_search(df: DataFrame, field: str, term: str) -> DataFrame:
@@ -25,11 +26,13 @@ def bool_must(df: DataFrame, predicates) -> DataFrame:
 def page_rows(df: DataFrame, order, start: int, size: int) -> DataFrame:
     """Rows ``start`` (0-based) to ``start + size - 1`` of ``order``, plus ``total``.
 
-    The page is a bounded top-k (``TakeOrderedAndProject``), and the total is a
-    scalar subquery, so neither step sorts or gathers the whole table on one task.
+    Rows are numbered where they are sorted, so a page far back gathers no more rows
+    than the first one.
     """
-    total = df.select(F.count("*")).scalar()
-    return df.orderBy(*order).offset(start).limit(size).withColumn("total", total)
+    numbered = number_rows(df, order, "__place")
+    total = numbered.select(F.count("*")).scalar()
+    wanted = numbered.where(F.col("__place").between(start + 1, start + size))
+    return wanted.orderBy("__place").drop("__place").withColumn("total", total)
 
 
 def any_string_has_token(df: DataFrame, term: str) -> Column:

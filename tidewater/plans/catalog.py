@@ -95,6 +95,11 @@ def normalize_feed_dates(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def category_product_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Products placed directly in each category, and in it or anywhere below it."""
+    return catalog.category_product_counts(read_table(spark, base, "categories"), _docs(spark, base))
+
+
 def load_product_assignments(spark: SparkSession, base: str) -> DataFrame:
     """Keyed product-category assignment rows; the first file per key wins, later ones conflict."""
     path = f"{run_dir(spark, 'load_product_assignments')}/assignments"
@@ -147,6 +152,16 @@ SELECT 'category' AS "table", count(DISTINCT _id) AS rows FROM cat
 UNION ALL SELECT 'product', count(DISTINCT _id) FROM pic
 UNION ALL SELECT 'price', count(DISTINCT _id) FROM prc
 """
+CATEGORY_PRODUCT_COUNTS_SQL = f"""
+WITH RECURSIVE {_PLACEMENTS_CTE},
+ids AS (SELECT DISTINCT categoryId AS id FROM categories),
+below(id, member) AS (
+  SELECT id, id FROM ids
+  UNION SELECT below.id, c.categoryId FROM below JOIN categories c ON c.parentId = below.member AND c.parentId <> 0)
+SELECT below.id AS categoryId, count(DISTINCT sku) FILTER (WHERE below.id = member) AS direct_products,
+       count(DISTINCT sku) AS all_products
+FROM below LEFT JOIN fc ON fc.c.id = CAST(member AS VARCHAR) GROUP BY below.id
+"""
 LOAD_PRODUCT_ASSIGNMENTS_SQL = f"""
 WITH {_PLACEMENTS_CTE},
 cand AS (SELECT concat_ws('|', coalesce(sku, 'null'), coalesce(c.type, 'null'),

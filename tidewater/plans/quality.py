@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.text import SENTINELS
-from tidewater.operators import quality
+from tidewater.operators import catalog, graph, quality
 from tidewater.runtime import run_dir
 from tidewater.sources.files import CSV_AS_IS, SourceSpec, load_source
 from tidewater.sources.tables import read_table, table_path
@@ -109,6 +109,44 @@ def run_validation(spark: SparkSession, config: dict) -> DataFrame:
     return spark.createDataFrame(verdicts, "check string, offenders bigint, passed boolean")
 
 
+def validate_references(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Which references between the review and catalogue tables lead nowhere; missing values are written to ``out``."""
+
+    def column(table: str, name: str) -> DataFrame:
+        return read_table(spark, base, table, [name])
+
+    users, categories = column("reviewers", "user_id"), column("categories", "categoryId")
+    feed = read_table(spark, base, "catalog_docs", ["products"]).select(F.explode("products").alias("p"))
+    checks = {
+        "review_user": (column("reviews", "user_id"), users),
+        "review_business": (column("reviews", "business_id"), column("businesses", "business_id")),
+        "friend": (graph.friend_edges(read_table(spark, base, "reviewers", ["user_id", "friends"])).select("target"), users),
+        "category_parent": (column("categories", "parentId").where("parentId != 0"), categories),
+        "product_category": (feed.select(F.explode("p.categories.id")), categories.select(F.col("categoryId").cast("string"))),
+        "price_sku": (column("prices", "sku"), feed.select("p.sku")),
+    }
+    return quality.check_references(spark, checks, out or f"{run_dir(spark, 'validate_references')}/missing")
+
+
+VALIDATE_REFERENCES_SQL = """
+WITH friends AS (SELECT trim(unnest(string_split(friends, ','))) AS target FROM reviewers WHERE friends <> 'None'),
+products AS (SELECT unnest(products) AS p FROM catalog_docs),
+placed AS (SELECT unnest(p.categories) AS c FROM products),
+v AS (
+  SELECT 'review_user' AS "check", user_id AS value, user_id IN (SELECT user_id FROM reviewers) AS found FROM reviews
+  UNION ALL SELECT 'review_business', business_id, business_id IN (SELECT business_id FROM businesses) FROM reviews
+  UNION ALL SELECT 'friend', target, target IN (SELECT user_id FROM reviewers) FROM friends WHERE target <> ''
+  UNION ALL SELECT 'category_parent', CAST(parentId AS VARCHAR), parentId IN (SELECT categoryId FROM categories)
+    FROM categories WHERE parentId <> 0
+  UNION ALL SELECT 'product_category', c.id, c.id IN (SELECT CAST(categoryId AS VARCHAR) FROM categories) FROM placed
+  UNION ALL SELECT 'price_sku', sku, sku IN (SELECT p.sku FROM products WHERE p.sku IS NOT NULL) FROM prices),
+names AS (SELECT unnest(['review_user', 'review_business', 'friend', 'category_parent', 'product_category', 'price_sku']) AS "check")
+SELECT "check", count(value) AS checked, count(value) FILTER (WHERE NOT found) AS dangling,
+       count(DISTINCT value) FILTER (WHERE NOT found) AS missing_values, count(value) FILTER (WHERE NOT found) = 0 AS passed
+FROM names LEFT JOIN v USING ("check") GROUP BY ALL
+"""
+
+
 def review_validation_config(base: str, output: str) -> dict:
     """The review export's validation: nulls anywhere, repeated review ids, repeated rows."""
     return {
