@@ -12,6 +12,7 @@ from tidewater.functions.dates import iso_date_text, parse_first_format
 from tidewater.operators import catalog
 from tidewater.runtime import run_dir
 from tidewater.sources import keyed
+from tidewater.sources.files import scan_feed_json
 from tidewater.sources.tables import read_table
 
 log = logging.getLogger("tidewater.catalog")
@@ -100,10 +101,11 @@ def category_product_counts(spark: SparkSession, base: str) -> DataFrame:
     return catalog.category_product_counts(read_table(spark, base, "categories"), _docs(spark, base))
 
 
-def load_product_assignments(spark: SparkSession, base: str) -> DataFrame:
-    """Keyed product-category assignment rows; the first file per key wins, later ones conflict."""
-    path = f"{run_dir(spark, 'load_product_assignments')}/assignments"
-    conflicts = keyed.insert_into(spark, path, catalog.product_assignments(_docs(spark, base)), "_id", ["file_name"])
+def load_product_assignments(spark: SparkSession, feed: str, out: str | None = None) -> DataFrame:
+    """Keyed product-category assignment rows from the feed files at ``feed``; the first file per key wins, later ones conflict."""
+    path = f"{out or run_dir(spark, 'load_product_assignments')}/assignments"
+    docs = scan_feed_json(spark, feed)
+    conflicts = keyed.insert_into(spark, path, catalog.product_assignments(docs), "_id", ["file_name"])
     log.info("conflicting assignment keys: %d", conflicts.select("_id").distinct().count())
     return spark.read.parquet(path).select(*ASSIGNMENT_COLUMNS)
 
@@ -162,14 +164,6 @@ SELECT below.id AS categoryId, count(DISTINCT sku) FILTER (WHERE below.id = memb
        count(DISTINCT sku) AS all_products
 FROM below LEFT JOIN fc ON fc.c.id = CAST(member AS VARCHAR) GROUP BY below.id
 """
-LOAD_PRODUCT_ASSIGNMENTS_SQL = f"""
-WITH {_PLACEMENTS_CTE},
-cand AS (SELECT concat_ws('|', coalesce(sku, 'null'), coalesce(c.type, 'null'),
-                          coalesce(c.assignmentId, 'null')) AS _id,
-                sku, c.type AS type, c.assignmentId AS assignmentId, "timestamp", file_name FROM fc)
-SELECT _id, sku, type, assignmentId, "timestamp" FROM (
-  SELECT *, row_number() OVER (PARTITION BY _id ORDER BY file_name) AS rn FROM cand) WHERE rn = 1
-"""
 PRODUCT_ATTRIBUTES_SQL = """
 WITH p AS (SELECT file_name, unnest(products) AS p FROM catalog_docs),
 a AS (SELECT file_name, p.sku AS sku, unnest(p.attributes) AS attr,

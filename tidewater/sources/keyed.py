@@ -2,15 +2,24 @@
 of whole-document puts and partial patches.
 
 Plain parquet has no MERGE, so every operation is a transform whose result is
-written to a new location; the table being read is never overwritten.
+written to a new location or appended; stored rows are never overwritten.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from tidewater.runtime import checkpoint_root
+
+#: Parts by key that a keyed table is stored in. A table keeps the number it began with;
+#: choose it so that one part of the full table suits one task.
+BUCKETS = 16
+
 
 def read_if_exists(spark, path: str):
     """The parquet table at ``path``, or None when nothing has been written there."""
@@ -48,21 +57,55 @@ def insert_new(existing: DataFrame | None, batch: DataFrame, key: str, order, la
     """
     fresh = batch if existing is None else batch.join(existing.select(key), key, "left_anti")
     inserted = first_per_key(fresh, key, order, largest)
+    return inserted, conflicting(batch, inserted, key, order)
+
+
+def conflicting(batch: DataFrame, inserted: DataFrame, key: str, order) -> DataFrame:
+    """The rows of ``batch`` that are not among the ``inserted`` ones by key and order."""
     orders = list(order) if isinstance(order, (list, tuple)) else [order]
     join_keys = [key] + [o for o in orders if isinstance(o, str)]
-    conflicts = batch.join(inserted.select(*join_keys), join_keys, "left_anti")
-    return inserted, conflicts
+    return batch.join(inserted.select(*join_keys), join_keys, "left_anti")
+
+
+def open_table(spark, path: str, key: str, schema: StructType, buckets: int = BUCKETS) -> DataFrame:
+    """The keyed table at ``path``, empty if nothing has been stored there.
+
+    Its files are bucketed by ``key``, so a join on the key reads them part by part and
+    shuffles the other side only. The session's catalog needs to know about buckets; the
+    table is entered there under a name made from its path, and its files stay where they are.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    where = path.replace("\\", "\\\\").replace("'", "\\'")
+    name = table_name(path)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{where}'")
+    return spark.table(name)
+
+
+def table_name(path: str) -> str:
+    """The catalog name of the keyed table at ``path``."""
+    return f"keyed_{hashlib.sha256(path.encode()).hexdigest()[:24]}"
 
 
-def insert_into(spark, path: str, batch: DataFrame, key: str, order, largest: bool = False) -> DataFrame:
+def insert_into(
+    spark, path: str, batch: DataFrame, key: str, order, largest: bool = False, on_conflict: str = "skip", buckets: int = BUCKETS
+) -> DataFrame:
     """Appends the new rows of ``batch`` to the keyed table at ``path``.
 
-    Keys already stored are skipped, so repeating a load is a no-op. Returns the
-    conflicting rows (not yet computed).
+    Keys already stored are skipped, so repeating a load is a no-op; with ``on_conflict``
+    ``"error"`` they raise a ValueError before anything is written, as do keys that
+    differing rows of the batch share. Returns the conflicting rows (not yet computed).
+    Only the batch is shuffled, however large the table is.
     """
-    existing = read_if_exists(spark, path)
-    inserted, conflicts = insert_new(existing, batch, key, order, largest)
-    inserted.write.mode("append").parquet(path)
+    if on_conflict not in ("skip", "error"):
+        raise ValueError(f"unknown on_conflict {on_conflict!r}")
+    checkpoint_root(spark)
+    existing = open_table(spark, path, key, batch.schema, buckets)
+    inserted, _ = insert_new(existing, batch, key, order, largest)
+    inserted = inserted.checkpoint()  # conflicts are told from these rows after the table has changed
+    conflicts = conflicting(batch, inserted, key, order)
+    if on_conflict == "error" and (first := conflicts.first()):
+        raise ValueError(f"{key} {first[key]!r} is stored already or occurs twice; nothing was written")
+    inserted.select(*existing.columns).repartition(buckets, key).write.insertInto(table_name(path))
     return conflicts
 
 
