@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.sampling import sample_texts
+from tidewater.llm.sampling import sample_keys, sample_texts
 from tidewater.llm.schemas import keyed
 from tidewater.llm.words import hash_words, mix, text_slices
 from tidewater.sources.tables import read_table
@@ -152,8 +152,12 @@ def drop_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 def fit_from_flags(docs: DataFrame, flags: DataFrame, per_label: int = 4000, chars: int = 4000) -> SeverityModel:
     """Fit on excerpts of documents with a 0/1 column ``toxic`` in ``flags``, at most
-    about ``per_label`` of each value and ``chars`` characters long."""
-    labelled = docs.select("doc_id", "text").join(flags.select("doc_id", "toxic").where(F.col("toxic").isNotNull()), "doc_id")
+    about ``per_label`` of each value and ``chars`` characters long.
+
+    The documents are drawn from ``flags`` first; only their ids go to the texts, which stay where they are.
+    """
+    drawn = sample_keys(flags, "toxic", per_label)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     sample = sample_texts(labelled, "toxic", per_label, chars)
     texts = sample["text"].combine_chunks()
     flagged = np.array(sample["label"].to_pylist(), dtype=object).astype(float) > 0 if len(sample) else np.zeros(0, bool)
