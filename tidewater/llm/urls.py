@@ -64,7 +64,8 @@ def _window_scores(windows: DataFrame, counts: DataFrame) -> DataFrame:
     each = (
         windows.select("window").distinct().withColumn("k", orders)
         .withColumn("gram", F.expr("right(window, k + 1)"))
-        .withColumn("context", F.expr("if(k = 0, null, left(gram, k))"))
+        # without a context there is nothing to look up; a key that is too long to be found spreads these rows
+        .withColumn("context", F.expr("if(k = 0, concat(window, window), left(gram, k))"))
         .join(grams, "gram", "left")
         .join(contexts, "context", "left")
     )
