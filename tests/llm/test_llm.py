@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tidewater.llm import bpe, language, outliers, packing, pii, shingle_join, token_counts, toxicity, urls, vector_links
 from tidewater.llm.components import connected_components
-from tidewater.llm.sampling import sample_texts
+from tidewater.llm.sampling import sample_keys, sample_texts
 
 ODD = [None, "", " \n\t ", "one", "a b c", "ÀÉ 日本語 🙂 ²³", "x" * 30_000, "a " * 3_000, "<|endoftext|> it's  \n\n we'll"]
 
@@ -193,6 +193,24 @@ def test_language_and_toxicity_on_held_out_documents(spark, sf001):
     assert judged.select(F.avg((F.col("toxic") == (F.col("flag") == 1)).cast("int"))).first()[0] > 0.97
 
 
+def test_languages_need_letters_and_labels(spark):
+    sample = pa.table({"text": ["the cat sat on the mat " * 9, "der Hund und die Katze " * 9], "label": ["en", "de"]})
+    docs = texts(spark, ["²³", "½ 12", "①", "Ⅷ", "the mat"])
+    named = [r.lang_pred for r in language.identify_languages(docs, language.fit_languages(sample)).orderBy("doc_id").collect()]
+    assert named == ["und"] * 4 + ["en"]
+    nothing = language.fit_languages(sample_texts(docs.withColumn("lang", F.lit(None).cast("string")), "lang", 5, 50))
+    assert {(r.lang_pred, r.score, len(r.runs)) for r in language.identify_languages(docs, nothing).collect()} == {("und", 0.0, 0)}
+    assert language.keep_identified(docs, nothing).count() == 5
+
+
+def test_labelled_keys_are_a_repeatable_sample(spark, sf0001):
+    labels = spark.read.parquet(f"{sf0001}/labels.parquet")
+    drawn = sample_keys(labels, "toxic", 20)
+    counts = {r.toxic: r["count"] for r in drawn.groupBy("toxic").count().collect()}
+    assert set(counts) == {0, 1} and max(counts.values()) <= 80
+    assert sorted(map(tuple, sample_keys(labels.repartition(5), "toxic", 20).collect())) == sorted(map(tuple, drawn.collect()))
+
+
 def test_odd_rows_and_empty_tables(spark, vocabulary):
     sample = pa.table({"text": ["the cat sat on the mat " * 9, "der Hund und die Katze " * 9], "label": ["en", "de"]})
     model, calm = language.fit_languages(sample), toxicity.SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([2.0, 4.0]))

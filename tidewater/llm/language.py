@@ -10,13 +10,13 @@ holds most of the probability names the document.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,17 +190,19 @@ def _runs(best: np.ndarray, first: np.ndarray, languages: tuple[str, ...]) -> li
     return [rows[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def name_languages(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, list[list[dict]]]:
     """Language, score and runs of each text, as ``identify_languages`` returns them."""
+    if not model.languages:
+        return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), [[] for _ in range(len(texts))]
     odds, first = label_words(texts, model)
     counts = np.diff(first)
-    total = np.zeros((len(texts), max(len(model.languages), 1)))
+    total = np.zeros((len(texts), len(model.languages)))
     if len(odds):
         total[counts > 0] = np.add.reduceat(odds, first[:-1][counts > 0], axis=0)
-    lettered = np.array([n > 0 and bool(_LETTER.search(t)) for n, t in zip(counts, texts.to_pylist(), strict=True)], bool) & bool(model.languages)
+    lettered = np.array([n > 0 and bool(_LETTER.search(t)) for n, t in zip(counts, texts.to_pylist(), strict=True)], bool)
     names = np.array([*model.languages, UNDETERMINED], object)[np.where(lettered, total.argmax(axis=1), len(model.languages))]
     scores = np.where(lettered, total.max(axis=1) / np.maximum(counts, 1), 0.0).clip(0, 1)
     runs = _runs(odds.argmax(axis=1) if len(odds) else np.zeros(0, int), first, model.languages)
@@ -229,7 +231,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.35) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text has a language that holds at least ``least`` of it."""
+    """The rows of ``docs``, unchanged, whose text has a language that holds at least ``least`` of it;
+    all rows if the model has learned no language."""
+    if not model.languages:
+        return docs
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
