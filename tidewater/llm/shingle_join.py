@@ -20,7 +20,10 @@ Similar sets share more than one filed subset, and their sizes say how many at
 least. Pairs that share fewer are no candidates; the others are verified on all
 their shingles. Within a group of documents that share a subset, all are first
 compared with the first of them only; pairs that are still in different components
-are compared after that.
+are compared after that. Each document carries a parity sketch there: the universe is
+cut once more into parts, with one bit for each that says whether the set holds an odd
+number of its shingles. Every differing bit proves a differing shingle, so most texts
+that merely share a passage are told apart without being moved or listed as pairs.
 """
 
 from __future__ import annotations
@@ -47,6 +50,8 @@ SPARE = 8
 #: First documents of groups that a document is compared with before anything else. It
 #: is in fewer groups than it has shingles. Whatever this leaves open is compared later.
 HEADS = 3
+#: 64-bit numbers in a parity sketch. Sets of up to about twice as many shingles as bits profit.
+SKETCH_WORDS = 4
 #: Counters for subsets, by hash. A busy one stands out from the average.
 COST_SLOTS = 1 << 18
 
@@ -95,6 +100,18 @@ def _marked(hashes: np.ndarray, end: int) -> np.ndarray:
     return (hashes & ~np.uint64(63)) | np.uint64(int(end).bit_length())
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each part of the universe: whether the set holds an odd number of its shingles."""
+    part = (mix(shingles ^ np.uint64(0x3C3C3C3C)) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64)
+    return np.packbits((np.bincount(part, minlength=64 * SKETCH_WORDS) & 1).astype(np.uint8)).view(np.int64)
+
+
+def _may_be_similar() -> str:
+    """Condition on ``n``, ``sketch``, ``n_b`` and ``sketch_b``. Similar sets differ in
+    (n + n_b) / 9 shingles at most, and sets differ in at least as many as their sketches."""
+    return " + ".join(f"bit_count(sketch[{k}] ^ sketch_b[{k}])" for k in range(SKETCH_WORDS)) + " <= (n + n_b) div 9"
+
+
 def _least_shared(percent: int) -> str:
     """Condition on ``n``, ``n_b`` (set sizes), ``band`` and ``shared``: whether two sets
     share as many filed subsets of a band as similar ones do at least.
@@ -158,9 +175,9 @@ def _subset_costs(docs: DataFrame) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, cost: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, ``same`` (hash of the whole set; null if empty) and ``filed`` (signatures)."""
+    """doc_id, n_shingles, ``same`` (hash of the whole set; null if empty), ``sketch`` and ``filed`` (signatures)."""
     sent = docs.sparkSession.sparkContext.broadcast(cost)
-    schema = keyed(docs, "doc_id", "n_shingles long, same binary, filed array<long>")
+    schema = keyed(docs, "doc_id", "n_shingles long, same binary, sketch array<long>, filed array<long>")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cost = sent.value
@@ -175,6 +192,7 @@ def _sets(docs: DataFrame, cost: np.ndarray) -> DataFrame:
                         batch.column("doc_id").slice(at, len(texts)),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(whole, pa.binary()),
+                        pa.array([_parities(s) for s in sets], pa.list_(pa.int64())),
                         pa.ListArray.from_arrays(ends, np.concatenate(filed)),
                     ],
                     names=schema.names,
@@ -229,7 +247,7 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     sets = _kept(_sets(docs, _subset_costs(docs)))
 
     # equal sets are one class, filed once under its smallest document
-    classes = sets.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.min_by("filed", "doc_id").alias("filed"), F.max("n_shingles").alias("n"))
+    classes = sets.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.min_by("filed", "doc_id").alias("filed"), F.min_by("sketch", "doc_id").alias("sketch"), F.max("n_shingles").alias("n"))
     order = Window.partitionBy("key").orderBy("doc_id")
     filed = _kept(
         classes.select("doc_id", "n", F.explode("filed").alias("key"))
@@ -256,15 +274,17 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     parts = filed.join(joined, "doc_id", "left").select("key", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
     several = parts.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")).where("low != high")
     common = Window.partitionBy("doc_id", band).orderBy(F.desc("members"), "key")
+    sketches = classes.select("doc_id", "sketch")
     left = _kept(
         parts.join(several.select("key", "members"), "key")
         .withColumns({"spared": F.expr(_spared("n", "cast(key & 63 as int)")), "rank": F.row_number().over(common)})
         .where("rank > spared")
-        .select("key", "doc_id", "n", "component", "spared")
+        .join(sketches, "doc_id")
+        .select("key", "doc_id", "n", "component", "spared", "sketch")
     )
     rest = (
-        left.join(left.toDF("key", "b", "n_b", "other", "spared_b"), "key")
-        .where(f"doc_id < b and component != other and 100 * least(n, n_b) >= {percent} * greatest(n, n_b)")
+        left.join(left.toDF("key", "b", "n_b", "other", "spared_b", "sketch_b"), "key")
+        .where(f"doc_id < b and component != other and 100 * least(n, n_b) >= {percent} * greatest(n, n_b) and {_may_be_similar()}")
         .groupBy(F.col("doc_id").alias("a"), "b", "n", "n_b", band)
         .agg((F.count("*") + F.max(F.greatest("spared", "spared_b"))).alias("shared"))
         .where(_least_shared(percent))
