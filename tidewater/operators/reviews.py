@@ -118,3 +118,16 @@ def top_cities(businesses: DataFrame, k: int = 10) -> DataFrame:
         .orderBy(F.col("num_restaurants").desc(), F.col("name"))
         .limit(k)
     )
+
+
+def current_versions(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """One row per ``key``: ``current``, its row with the latest ``time`` (timestamp_ntz)
+    as a struct, and ``ambiguous``, whether different rows share that time.
+
+    Both come from a smallest and a largest row, which tasks combine before the
+    shuffle, so a key with very many rows is never gathered.
+    """
+    age = F.expr(f"timestamp_ntz'1970-01-01 00:00:00' - cast({time} as timestamp_ntz)")
+    row = F.struct(*[F.col(c) for c in rows.columns]).alias("row")
+    ends = rows.groupBy(key).agg(F.max(F.struct(F.col(time).alias("at"), row)).alias("last"), F.min(F.struct(age.alias("age"), row)).alias("first"))
+    return ends.select(key, F.col("last.row").alias("current"), (~F.col("last.row").eqNullSafe(F.col("first.row"))).alias("ambiguous"))

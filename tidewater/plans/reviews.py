@@ -320,3 +320,49 @@ def _clean_sql(cols):
 CLEAN_REVIEW_TABLES_SQL = "SELECT " + _clean_sql(
     [(f.name, "s" if isinstance(f.dataType, T.StringType) else "n") for f in REVIEWERS_SCHEMA.fields]
 ) + " FROM reviewers"
+
+
+def load_reviews(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Load the review export into a clean fact table with one current version per review.
+
+    A review is refused as ``ambiguous`` if different rows share its latest date, as
+    ``missing`` without a reviewer or business, and as ``unknown`` if either is not in
+    its table. Writes ``versions`` below ``out`` (a fresh folder by default), where each
+    verdict is a partition, and ``refused``, all exported rows of refused reviews with
+    the reason. Returns the loaded reviews.
+    """
+    out = out or run_dir(spark, "load_reviews")
+    columns = [f.name for f in REVIEWS_SCHEMA.fields]
+    export = read_table(spark, base, "reviews", columns)
+    real = {c: F.when(~F.col(c).isin(*SENTINELS), F.col(c)) for c in ("user_id", "business_id", "text")}
+    current = rv.current_versions(export.withColumns(real), "review_id", "date").select("current.*", "ambiguous")
+    for table, key in (("reviewers", "user_id"), ("businesses", "business_id")):
+        known = read_table(spark, base, table, [key]).distinct().withColumn(f"{key}_known", F.lit(True))
+        current = current.join(known, key, "left")
+    verdict = (
+        F.when(F.col("ambiguous"), "ambiguous")
+        .when(F.col("user_id").isNull() | F.col("business_id").isNull(), "missing")
+        .when(F.col("user_id_known").isNull() | F.col("business_id_known").isNull(), "unknown")
+        .otherwise("loaded")
+    )
+    versions = current.select(*columns, verdict.alias("verdict"))
+    versions.write.partitionBy("verdict").parquet(f"{out}/versions")
+    stored = spark.read.schema(versions.schema).parquet(f"{out}/versions")
+    refused = stored.where("verdict != 'loaded'").select("review_id", F.col("verdict").alias("reason"))
+    export.join(refused, "review_id").write.parquet(f"{out}/refused")
+    for reason, n in refused.groupBy("reason").count().collect():
+        log.info("reviews refused as %s: %d", reason, n)
+    return stored.where("verdict = 'loaded'").select(*columns)
+
+
+LOAD_REVIEWS_SQL = """
+WITH r AS (
+  SELECT DISTINCT review_id, CASE WHEN user_id NOT IN ('None', 'Na') THEN user_id END AS user_id,
+         CASE WHEN business_id NOT IN ('None', 'Na') THEN business_id END AS business_id, stars, useful, funny, cool,
+         CASE WHEN text NOT IN ('None', 'Na') THEN text END AS text, date
+  FROM reviews),
+latest AS (SELECT *, count(*) OVER (PARTITION BY review_id) AS n
+           FROM (SELECT *, rank() OVER (PARTITION BY review_id ORDER BY date DESC) AS k FROM r) WHERE k = 1)
+SELECT * EXCLUDE (k, n) FROM latest
+WHERE n = 1 AND user_id IN (SELECT user_id FROM reviewers) AND business_id IN (SELECT business_id FROM businesses)
+"""

@@ -282,6 +282,34 @@ GROUP BY doc_id
 )
 
 
+def vehicle_price_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every price a vehicle has had, with the time from which and until which it held.
+
+    Replays the snapshot and the write log: puts set the price, null included, and
+    patches set one that is not null, on documents that exist by then.
+    """
+    snapshot = _vehicles(spark, base, ["doc_id", "price", "indexed_at"])
+    writes = read_table(spark, base, "vehicle_writes", ["doc_id", "price", "written_at", "write_id", "op"])
+    return keyed.value_history(
+        snapshot.select("doc_id", "price", F.col("indexed_at").alias("set_at")), writes.withColumnRenamed("written_at", "set_at"), "doc_id", "price"
+    )
+
+
+VEHICLE_PRICE_HISTORY_SQL = """
+WITH e AS (
+  SELECT doc_id, price, indexed_at AS ts, -1 AS id, 'put' AS op FROM vehicles
+  UNION ALL SELECT doc_id, price, written_at, write_id, op FROM vehicle_writes),
+s AS (
+  SELECT * FROM e WHERE op = 'put' OR price IS NOT NULL
+   AND EXISTS (SELECT 1 FROM e p WHERE p.doc_id = e.doc_id AND p.op = 'put' AND p.id < e.id)),
+c AS (
+  SELECT *, row_number() OVER w = 1 OR price IS DISTINCT FROM lag(price) OVER w AS changed
+  FROM s WINDOW w AS (PARTITION BY doc_id ORDER BY id))
+SELECT doc_id, CAST(row_number() OVER w AS INTEGER) AS period, price, ts AS valid_from, lead(ts) OVER w AS valid_to
+FROM c WHERE changed WINDOW w AS (PARTITION BY doc_id ORDER BY id)
+"""
+
+
 def search_all_collections(spark: SparkSession, base: str) -> DataFrame:
     """Documents of vehicles, businesses and shop orders holding the token ``las``."""
     collections = {

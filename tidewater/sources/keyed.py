@@ -12,6 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.window import Window
 from pyspark.sql.utils import AnalysisException
 
 from tidewater.runtime import checkpoint_root
@@ -192,3 +193,25 @@ def apply_writes(
         last_ts.alias("updated_at"),
     )
     return result, unapplied
+
+
+def value_history(snapshot: DataFrame, writes: DataFrame, key: str, field: str) -> DataFrame:
+    """The periods in which ``field`` of each document kept its value.
+
+    ``snapshot`` (key, field, ``set_at``) is what the log starts from; ``writes`` also
+    has ``write_id`` and ``op`` and is applied in that order, as ``apply_writes`` does.
+    A null is a value like any other. Returns the key, ``period`` (from 1), the field,
+    ``valid_from`` and ``valid_to`` (null for the last period).
+    """
+    start = snapshot.select(key, field, "set_at", F.lit(None).cast("long").alias("write_id"), F.lit("put").alias("op"))
+    log = start.unionByName(writes.select(key, field, "set_at", "write_id", "op"))
+    order = Window.partitionBy(key).orderBy(F.col("write_id").asc_nulls_first())
+    exists = F.max(F.col("op") == "put").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        log.where((F.col("op") == "put") | (F.col("op") == "patch") & F.col(field).isNotNull())
+        .withColumn("exists", exists)
+        .where("exists")
+        .withColumns({"first": F.row_number().over(order) == 1, "before": F.lag(field).over(order)})
+        .where(F.col("first") | ~F.col(field).eqNullSafe(F.col("before")))
+        .select(key, F.row_number().over(order).alias("period"), field, F.col("set_at").alias("valid_from"), F.lead("set_at").over(order).alias("valid_to"))
+    )
