@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.dates import parse_first_format
 from tidewater.functions.text import composite_key
 from tidewater.runtime import checkpoint_root
 from tidewater.sources import keyed
@@ -130,6 +131,31 @@ def attributes(docs: DataFrame) -> DataFrame:
     )
 
 
+def product_records(docs: DataFrame) -> DataFrame:
+    """One row per product with a sku in each feed file, and its ``position`` there.
+
+    ``categories`` lists the ids of its category elements. ``attributes`` has all values
+    under each attribute key, in stored order; a key without values has an empty list.
+    """
+    products = docs.select("file_name", parse_first_format("timestamp").alias("feed_ts"), F.posexplode("products").alias("position", "p"))
+    no_text = F.array().cast("array<string>")
+    entries = F.flatten(F.transform(F.filter("p.attributes", lambda m: m.isNotNull()), F.map_entries))
+
+    def values(key):
+        return F.flatten(F.transform(F.filter("entries", lambda e: e.key == key), lambda e: F.coalesce(e.value, no_text)))
+
+    keys = F.array_distinct(F.transform("entries", lambda e: e.key))
+    return (
+        products.where("p.sku is not null")
+        .withColumn("entries", F.coalesce(entries, F.array().cast("array<struct<key: string, value: array<string>>>")))
+        .select(
+            "p.sku", "p.type", "p.name", "file_name", "feed_ts", "position",
+            F.coalesce(F.col("p.categories.id"), no_text).alias("categories"),
+            F.map_from_arrays(keys, F.transform(keys, values)).alias("attributes"),
+        )
+    )
+
+
 def categories_below(categories: DataFrame) -> DataFrame:
     """``(categoryId, below)``: every category with itself and all that lie below it, to any depth.
 

@@ -12,7 +12,7 @@ from tidewater.functions.dates import iso_date_text, parse_first_format
 from tidewater.operators import catalog
 from tidewater.runtime import run_dir
 from tidewater.sources import keyed
-from tidewater.sources.files import scan_feed_json
+from tidewater.sources.files import scan_feed_json, stream_feed_json
 from tidewater.sources.tables import read_table
 
 log = logging.getLogger("tidewater.catalog")
@@ -20,6 +20,7 @@ log = logging.getLogger("tidewater.catalog")
 CATEGORY_COLUMNS = ["_id", "categoryId", "parentId", "name", "level"]
 PRODUCT_COLUMNS = ["_id", "sku", "categoryId", "timestamp"]
 PRICE_COLUMNS = ["_id", "sku", "quantity", "listType", "originId", "price", "effective_from"]
+RECORD_COLUMNS = ["sku", "type", "name", "file_name", "feed_ts", "categories", "attributes"]
 ASSIGNMENT_COLUMNS = ["_id", "sku", "type", "assignmentId", "timestamp"]
 
 
@@ -110,6 +111,24 @@ def load_product_assignments(spark: SparkSession, feed: str, out: str | None = N
     return spark.read.parquet(path).select(*ASSIGNMENT_COLUMNS)
 
 
+def current_products(spark: SparkSession, feed: str, out: str | None = None) -> DataFrame:
+    """The current record of every product, from the latest feed file that lists it.
+
+    Follows the files at ``feed`` as a stream. Run again with the same ``out``, it reads
+    only files that have arrived since. A file that arrives late or twice does no harm.
+    """
+    out = out or run_dir(spark, "current_products")
+    path, order = f"{out}/product", ["feed_ts", "file_name", "position"]
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        keyed.update_newest(spark, path, catalog.product_records(batch), "sku", order)
+        log.info("feed batch %d loaded", batch_id)
+
+    writer = stream_feed_json(spark, feed).writeStream.foreachBatch(update).option("checkpointLocation", f"{out}/progress")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return keyed.read_newest(spark, path, "sku", order).select(*RECORD_COLUMNS)
+
+
 _LEVELS_CTE = """
 lv(categoryId, parentId, name, level) AS (
   SELECT categoryId, parentId, name, 1 FROM categories WHERE parentId = 0

@@ -110,6 +110,34 @@ def insert_into(
     return conflicts
 
 
+def update_newest(spark, path: str, batch: DataFrame, key: str, order: list[str], buckets: int = BUCKETS) -> None:
+    """Brings the keyed table at ``path`` up to date with ``batch``.
+
+    Of the rows with one key, the one with the largest ``order`` counts; nulls are
+    smallest. A row is stored only if it outranks the one stored, so batches may come
+    in any order and more than once. ``read_newest`` passes over outranked rows, which
+    stay in the files. Only the batch is shuffled, however large the table is.
+    """
+    checkpoint_root(spark)
+    open_table(spark, path, key, batch.schema, buckets)
+    existing = _refreshed(spark, path)
+    stored = existing.groupBy(key).agg(F.max(F.struct(*order)).alias("_stored"))
+    newest = first_per_key(batch, key, order, largest=True).join(stored, key, "left")
+    newer = newest.where(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored"))).select(*existing.columns).checkpoint()
+    newer.repartition(buckets, key).write.insertInto(table_name(path))
+
+
+def read_newest(spark, path: str, key: str, order: list[str]) -> DataFrame:
+    """The row that counts for each key of a table kept by ``update_newest``."""
+    return first_per_key(_refreshed(spark, path), key, order, largest=True)
+
+
+def _refreshed(spark, path: str) -> DataFrame:
+    """The keyed table with the files that other sessions, such as a stream's, have added."""
+    spark.catalog.refreshTable(table_name(path))
+    return spark.table(table_name(path))
+
+
 def lookup(ids: DataFrame, docs: DataFrame, key: str, fields) -> DataFrame:
     """``(key, found, *fields)`` for every requested id; fields are null when not found."""
     stored = docs.select(F.col(key), F.lit(True).alias("found"), *fields)
