@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tidewater.llm import phrases
@@ -52,3 +54,23 @@ def test_exact_beyond_64_bits_and_empty_tables(spark):
     got = phrases.score_phrases(spark.createDataFrame(rows, "lang string, phrase string, size int, f long"), 50).collect()
     assert [tuple(r) for r in got] == [("en", "a b", big, 2 * big, big + 2, 1000000 * big * big // (2 * big * (big + 2)))]
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_hashes_are_dealt_out_in_little_memory():
+    codes = np.random.default_rng(3).integers(0, 2**63, 400_000, np.int64).astype(np.uint64) * np.uint64(2)
+    codes[:50] = codes[50]
+    held, each = np.split(codes, 8), codes.nbytes
+    want = np.sort(np.unique(codes)) << np.uint64(5) >> np.uint64(32)
+    held = [x.copy() for x in held]
+    tracemalloc.start()
+    batch = phrases.hash_ranges(held, 1, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert not held and peak < 2.5 * each
+    assert batch.num_rows == 32 and (np.frombuffer(b"".join(batch["codes"].to_pylist()), np.uint32) == want).all()
+
+
+def test_few_hashes_are_sent_as_often_as_needed():
+    batch = phrases.hash_ranges([np.array([7, 7, 7, 7, 9], np.uint64) << np.uint64(40)], 3, 5)
+    assert sum(map(len, batch["codes"].to_pylist())) == 4 * 4
+    assert sum(map(len, phrases.hash_ranges([np.array([7], np.uint64)], 3, 5)["codes"].to_pylist())) == 4

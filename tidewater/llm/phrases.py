@@ -34,8 +34,10 @@ _GAP = _BREAK | np.isin(np.arange(256), [0x20, 0x09])
 
 #: Hashes or phrases that a task gathers before it sends them on.
 HELD = 2_000_000
-#: Bytes of hashes for one task of the first count.
-PART_BYTES = 1 << 25
+#: Bytes of hashes that are judged together in the first count. Spark hands them over in one piece.
+PART_BYTES = 1 << 23
+#: Phrases handed over to Spark at once.
+SENT = 50_000
 
 
 class Grams(NamedTuple):
@@ -81,6 +83,24 @@ def slices(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[pa
             yield langs, find_grams(texts, mix(salt + np.uint64(1))[langs.indices.to_numpy()], longest)
 
 
+def hash_ranges(held: list[np.ndarray], least: int, part_bits: int) -> pa.RecordBatch:
+    """Deal the hashes in ``held``, which is emptied, to 2 ** ``part_bits`` ranges.
+
+    Each keeps the 32 bits that follow those of its range, and is sent ``least`` times at most.
+    """
+    codes = np.concatenate(held)
+    held.clear()
+    codes.sort()
+    new = np.ones(len(codes), bool)
+    np.not_equal(codes[least:], codes[:-least], out=new[least:])
+    codes = codes[new]
+    edges = np.searchsorted(codes, np.arange(1, 1 << part_bits, dtype=np.uint64) << np.uint64(64 - part_bits))
+    codes <<= np.uint64(part_bits)
+    codes >>= np.uint64(32)
+    parts = [x.tobytes() for x in np.split(codes.astype(np.uint32), edges)]
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts), dtype=np.int32)), pa.array(parts, pa.binary())], names=["part", "codes"])
+
+
 def frequent_bits(docs: DataFrame, longest: int, least: int, bits: int) -> np.ndarray:
     """A table of 2 ** ``bits`` bits; the first bits of a phrase's hash lead to a set bit if it occurs ``least`` times.
 
@@ -92,28 +112,19 @@ def frequent_bits(docs: DataFrame, longest: int, least: int, bits: int) -> np.nd
     part_bits = min(bits, max(5, int(size * longest * 4 // 6 // PART_BYTES).bit_length()))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def ranges(held: list[np.ndarray]) -> pa.RecordBatch:
-            codes = np.sort(np.concatenate(held))
-            again = np.zeros(len(codes), bool)
-            again[least:] = codes[least:] == codes[:-least]
-            codes = codes[~again]
-            edges = np.searchsorted(codes, np.arange(1, 1 << part_bits, dtype=np.uint64) << np.uint64(64 - part_bits))
-            short = ((codes << np.uint64(part_bits)) >> np.uint64(32)).astype(np.uint32)
-            parts = [x.tobytes() for x in np.split(short, edges)]
-            return pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts), dtype=np.int32)), pa.array(parts, pa.binary())], names=["part", "codes"])
-
         held, n = [], 0
         for _, grams in slices(batches, longest):
             held += [codes for _, _, codes, _ in grams.sizes]
             n += sum(len(codes) for _, _, codes, _ in grams.sizes)
             if n >= HELD:
-                yield ranges(held)
-                held, n = [], 0
+                yield hash_ranges(held, least, part_bits)
+                n = 0
         if n:
-            yield ranges(held)
+            yield hash_ranges(held, least, part_bits)
 
     def judge(part: pa.Table) -> pa.Table:
-        codes = np.sort(np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in part["codes"]]))
+        codes = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in part["codes"]])
+        codes.sort()
         often = codes[least - 1 :][codes[least - 1 :] == codes[: len(codes) - least + 1]]
         table = np.zeros(1 << (bits - part_bits), bool)
         table[often.astype(np.uint64) >> np.uint64(32 - bits + part_bits)] = True
@@ -162,9 +173,9 @@ def count_phrases(docs: DataFrame, longest: int, least: int, bits: int = 27) ->
             if fresh > HELD // 4:
                 held, fresh = [merged(held)], 0
                 if len(held[0]) > HELD // 2:
-                    yield from held.pop().to_batches()
+                    yield from held.pop().to_batches(SENT)
         if held:
-            yield from merged(held).to_batches()
+            yield from merged(held).to_batches(SENT)
 
     return (
         docs.mapInArrow(count, schema)
