@@ -38,3 +38,23 @@ def test_sketches_never_differ_more_than_their_sets():
             second = np.concatenate([first[changed:], rng.integers(0, 2**63, changed, np.int64).astype(np.uint64)])
             gap = sum(int(x).bit_count() for x in (shingle_join._parities(first) ^ shingle_join._parities(second)).view(np.uint64))
             assert gap <= len(set(first.tolist()) ^ set(second.tolist()))
+
+
+def test_long_similar_sets_have_a_similar_part():
+    rng = np.random.default_rng(7)
+    for size in (600, 768, 769, 1500, 4000):
+        first = rng.integers(0, 2**63, size, np.int64).astype(np.uint64)
+        second = np.concatenate([first, rng.integers(0, 2**63, size // 4, np.int64).astype(np.uint64)])
+        parts = shingle_join.cut_sets(shingle_join.Sets(np.concatenate([first, second]), np.array([0, size, 2 * size + size // 4])))
+        sets = [{int(c): set(parts.hashes[parts.at == i].tolist()) for i, c in enumerate(parts.code) if parts.owner[i] == of} for of in (0, 1)]
+        assert any(10 * len(sets[0][c] & sets[1][c]) >= 8 * len(sets[0][c] | sets[1][c]) > 0 for c in sets[0].keys() & sets[1].keys())
+        assert size < 1000 or max(map(len, sets[0].values())) < 500  # what is compared stays small
+
+
+def test_long_texts_are_linked(spark):
+    rng = random.Random(8)
+    words = [f"w{rng.randrange(4000)}" for _ in range(2000)]
+    near, far = list(words), list(words)
+    near[::60], far[::25] = ["new"] * len(near[::60]), ["other"] * len(far[::25])  # about 85 and 67 percent similar
+    docs = spark.createDataFrame([(3, " ".join(words)), (5, " ".join(near)), (7, " ".join(far))], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in shingle_join.similar_documents(docs).collect()} == {3: 3, 5: 3, 7: 7}

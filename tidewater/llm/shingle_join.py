@@ -5,6 +5,9 @@ most 2 r / 9 of them. Hash the universe of shingles into more segments than that
 and such sets agree in whole segments. So each document files a hash of every
 segment's subset, and only documents that share one are compared.
 
+* Sets of over WHOLE shingles are first cut by parts of the universe. If two sets are
+  similar, then so are their shares of one part at least, so each part is filed and
+  compared like a set of its own. What a comparison costs does not grow with the text.
 * Segments are counted by size band (r doubles from band to band). A set close to
   its band's end is also filed in the next band.
 * Not every subset is filed. Two similar sets share all but a known number of
@@ -20,8 +23,8 @@ Similar sets share more than one filed subset, and their sizes say how many at
 least. Pairs that share fewer are no candidates; the others are verified on all
 their shingles. Within a group of documents that share a subset, all are first
 compared with the first of them only; pairs that are still in different components
-are compared after that. Each document carries a parity sketch there: the universe is
-cut once more into parts, with one bit for each that says whether the set holds an odd
+are compared after that. Each part carries a parity sketch there: the universe is
+cut once more into pieces, with one bit for each that says whether the part holds an odd
 number of its shingles. Every differing bit proves a differing shingle, so most texts
 that merely share a passage are told apart without being moved or listed as pairs.
 """
@@ -29,6 +32,8 @@ that merely share a passage are told apart without being moved or listed as pair
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -50,60 +55,146 @@ SPARE = 8
 #: First documents of groups that a document is compared with before anything else. It
 #: is in fewer groups than it has shingles. Whatever this leaves open is compared later.
 HEADS = 3
-#: 64-bit numbers in a parity sketch. Sets of up to about twice as many shingles as bits profit.
-SKETCH_WORDS = 4
+#: 64-bit numbers in a parity sketch. With more bits than a part has shingles, few
+#: differences cancel out.
+SKETCH_WORDS = 8
+#: Sets of more shingles are cut, into parts of a quarter to a half as many on average.
+WHOLE = 768
+#: How often that limit is doubled at most; the part and band must fit into 16 bits.
+DOUBLINGS = 8
 #: Counters for subsets, by hash. A busy one stands out from the average.
 COST_SLOTS = 1 << 18
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
-    """Per text, the sorted hashes of its distinct shingles: runs of SHINGLE words in
-    lower case (A-Z), or all words where there are fewer."""
+class Sets(NamedTuple):
+    """Shingle sets of several texts in a row. ``hashes``: the distinct shingles of each,
+    in order; ``bounds``: where each set begins and the last one ends."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+
+    def each(self) -> list[np.ndarray]:
+        return [self.hashes[a:b] for a, b in pairwise(self.bounds.tolist())]
+
+
+def shingle_sets(texts: pa.Array) -> Sets:
+    """Hashes of the distinct shingles of each text: runs of SHINGLE words in lower
+    case (A-Z), or all words where there are fewer."""
     words = split_words(texts, lower=True)
     hashes = words.hashes()
-    runs = windows(hashes, SHINGLE)
-    out = []
-    for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
+    runs, out = windows(hashes, SHINGLE), [np.zeros(0, np.uint64)]
+    for a, b in pairwise(words.first.tolist()):
         if b - a >= SHINGLE:
-            out.append(np.unique(runs[a : b - SHINGLE + 1]))
-        elif b > a:
-            out.append(windows(hashes[a:b], b - a) + np.uint64(b - a))
+            runs[a : b - SHINGLE + 1].sort()
+            out.append(runs[a : b - SHINGLE + 1])
         else:
-            out.append(np.zeros(0, np.uint64))
-    return out
+            out.append(windows(hashes[a:b], b - a) + np.uint64(b - a) if b > a else out[0])
+    bounds = np.cumsum([len(s) for s in out])
+    every = np.concatenate(out)
+    new = np.ones(len(every), bool)
+    new[1:] = every[1:] != every[:-1]
+    new[bounds[:-1][bounds[:-1] < len(every)]] = True
+    return Sets(every[new], np.concatenate([[0], np.cumsum(new)])[bounds])
 
 
-def _bands(n: int) -> list[int]:
-    """The size bands that a set of ``n`` is filed in, by their largest size."""
-    end = (1 << int(n).bit_length()) - 1
-    return [end] if 5 * n <= 4 * end else [end, 2 * end + 1]
+def _total(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of the values between each two bounds."""
+    return np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])[bounds])
 
 
-def _segments(end: int) -> int:
-    """Segments of a band: one where sets may differ in one shingle at most, else
-    2 r / 9 + 1 and about a third more, so that there is a surplus to leave out."""
-    return 1 if end <= 7 else end * 3 // 10 + 3
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return np.cumsum(sizes) - sizes
 
 
-def _subsets(shingles: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each segment's subset, and how many shingles it has."""
-    m = _segments(end)
-    sums = np.zeros(m, np.uint64)
-    segment = (mix(shingles + np.uint64(end)) % np.uint64(m)).astype(np.int64)
-    np.add.at(sums, segment, mix(shingles ^ np.uint64(0xA5A5A5A5)))
-    hashes = _marked(mix(sums + np.arange(m, dtype=np.uint64) * np.uint64(0x100000001B3) + np.uint64(end)), end)
-    return hashes, np.bincount(segment, minlength=m)
+class Parts(NamedTuple):
+    """Parts of several sets. ``hashes`` and ``at``: a shingle and the part that it is in;
+    per part ``owner`` (its set), ``code`` (which part of the universe) and ``n`` (its size)."""
 
+    hashes: np.ndarray
+    at: np.ndarray
+    owner: np.ndarray
+    code: np.ndarray
+    n: np.ndarray
 
-def _marked(hashes: np.ndarray, end: int) -> np.ndarray:
-    """The lowest six bits name the band: how many bits its largest size has."""
-    return (hashes & ~np.uint64(63)) | np.uint64(int(end).bit_length())
 
+def cut_sets(sets: Sets) -> Parts:
+    """Cut sets of over WHOLE shingles by 4 parts of the universe, of over twice as many by 8, and so on.
 
-def _parities(shingles: np.ndarray) -> np.ndarray:
-    """One bit for each part of the universe: whether the set holds an odd number of its shingles."""
-    part = (mix(shingles ^ np.uint64(0x3C3C3C3C)) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64)
-    return np.packbits((np.bincount(part, minlength=64 * SKETCH_WORDS) & 1).astype(np.uint8)).view(np.int64)
+    A set close to its limit is also cut as larger similar sets are.
+    """
+    sizes = np.diff(sets.bounds)
+    level = np.minimum(np.ceil(np.log2(np.maximum(sizes, 1) / WHOLE)).clip(0).astype(np.int64), DOUBLINGS)
+    again = (5 * sizes > 4 * (WHOLE << level)) & (level < DOUBLINGS)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    more = again[owner]
+    sets_of = np.concatenate([np.arange(len(sizes)), np.flatnonzero(again)])
+    level = np.concatenate([level, level[again] + 1])
+    cuts = np.where(level == 0, 1, 2 << level)
+    first = _starts(cuts)
+    second = len(sizes) + np.cumsum(again) - 1
+    row = np.concatenate([owner, second[owner[more]]])
+    hashes = np.concatenate([sets.hashes, sets.hashes[more]])
+    place = (mix(hashes ^ np.uint64(0x5A5A5A5A)) & (cuts[row] - 1).astype(np.uint64)).astype(np.int64)
+    at = first[row] + place
+    total = int(cuts.sum())
+    code = np.arange(total) - np.repeat(first - cuts, cuts)
+    return Parts(hashes, at, np.repeat(sets_of, cuts), code, np.bincount(at, minlength=total))
+
+
+class Subsets(NamedTuple):
+    """Subsets of several parts. ``hashes`` and ``sizes``: one for each segment; ``row``: its
+    part and band, of which ``part``, ``n`` and ``segments`` tell more; ``fewer``: hashes of
+    all one-deletion neighbours and their rows."""
+
+    hashes: np.ndarray
+    sizes: np.ndarray
+    row: np.ndarray
+    part: np.ndarray
+    n: np.ndarray
+    segments: np.ndarray
+    fewer: tuple[np.ndarray, np.ndarray]
+
+
+def find_subsets(parts: Parts) -> Subsets:
+    """File every part in its size bands: all sizes up to 2 ** k - 1, and the next band close to that end.
+
+    A band has one segment where sets may differ in one shingle at most, else 2 r / 9 + 1
+    and about a third more, so that there is a surplus to leave out.
+    """
+    bits = np.ceil(np.log2(parts.n + 1)).astype(np.int64)
+    again = 5 * parts.n > 4 * ((1 << bits) - 1)
+    more = again[parts.at]
+    part = np.concatenate([np.arange(len(bits)), np.flatnonzero(again)])
+    bits = np.concatenate([bits, bits[again] + 1])
+    n, end = parts.n[part], (1 << bits) - 1
+    segments = np.where(n == 0, 0, np.where(end <= 7, 1, end * 3 // 10 + 3))
+    # the lowest bits name the band and the part
+    mark = (bits | parts.code[part] << 6).astype(np.uint64)
+    second = len(parts.n) + np.cumsum(again) - 1
+    row = np.concatenate([parts.at, second[parts.at[more]]])
+    hashes = np.concatenate([parts.hashes, parts.hashes[more]])
+    each = mix(hashes ^ np.uint64(0xA5A5A5A5))
+    segment = (mix(hashes + end[row].astype(np.uint64)) % segments[row].astype(np.uint64)).astype(np.int64)
+    at, total = _starts(segments)[row] + segment, int(segments.sum())
+    sums = np.zeros(total, np.uint64)
+    np.add.at(sums, at, each)
+
+    def marked(sums: np.ndarray, row: np.ndarray) -> np.ndarray:
+        return (mix(sums + mark[row]) & ~np.uint64(0xFFFF)) | mark[row]
+
+    rows = np.repeat(np.arange(len(segments)), segments)
+    number = (np.arange(total) - _starts(segments)[rows]).astype(np.uint64)
+    few = np.flatnonzero((segments[row] == 1) & (n[row] >= 4))
+    fewer = marked(sums[at[few]] - each[few], row[few]), row[few]
+    return Subsets(marked(sums + number * np.uint64(0x100000001B3), rows), np.bincount(at, minlength=total), rows, part, n, segments, fewer)
+
+
+def _parities(shingles: np.ndarray, at: np.ndarray | int = 0, sets: int = 1) -> np.ndarray:
+    """For each of several sets, one bit for each piece of the universe: whether the set
+    holds an odd number of its shingles. ``at``: the set that each shingle is in."""
+    bits = 64 * SKETCH_WORDS
+    piece = (mix(shingles ^ np.uint64(0x3C3C3C3C)) % np.uint64(bits)).astype(np.int64)
+    return np.packbits((np.bincount(piece + bits * at, minlength=bits * sets) & 1).astype(np.uint8)).view(np.int64)
 
 
 def _may_be_similar() -> str:
@@ -113,15 +204,15 @@ def _may_be_similar() -> str:
 
 
 def _least_shared(percent: int) -> str:
-    """Condition on ``n``, ``n_b`` (set sizes), ``band`` and ``shared``: whether two sets
+    """Condition on ``n``, ``n_b`` (sizes), ``place`` (its lowest six bits name the band) and ``shared``: whether two sets
     share as many filed subsets of a band as similar ones do at least.
 
     They agree in all segments but (n + n_b) / 9, and of those each leaves out only
     the costliest, the same ones.
     """
-    segments = "((shiftleft(1L, band) - 1) * 3 div 10 + 3)"
+    segments = "((shiftleft(1L, place & 63) - 1) * 3 div 10 + 3)"
     filed = f"least({segments}, least(n, n_b) div 4 + 1 + {SPARE})"
-    return f"100 * least(n, n_b) >= {percent} * greatest(n, n_b) and (band <= 3 or shared >= {filed} - (n + n_b) div 9)"
+    return f"100 * least(n, n_b) >= {percent} * greatest(n, n_b) and (place & 63 <= 3 or shared >= {filed} - (n + n_b) div 9)"
 
 
 def _spared(n: str, band: str) -> str:
@@ -136,20 +227,16 @@ def _slots(subsets: np.ndarray) -> np.ndarray:
     return (subsets >> np.uint64(64 - COST_SLOTS.bit_length() + 1)).astype(np.int64)
 
 
-def signatures(shingles: np.ndarray, cost: np.ndarray) -> np.ndarray:
-    """The hashes under which a set is filed. ``cost``: the rank of each slot."""
-    n, out = len(shingles), []
-    for end in _bands(n) if n else []:
-        subsets, sizes = _subsets(shingles, end)
-        if len(subsets) == 1:
-            if n >= 4:  # one-deletion neighbours
-                each = mix(shingles ^ np.uint64(0xA5A5A5A5))
-                subsets = np.append(subsets, _marked(mix(each.sum(dtype=np.uint64) - each + np.uint64(end)), end))
-        else:
-            # a set that is similar to this one, up to 5 n / 4 large, differs in n / 4 shingles at most
-            subsets = subsets[np.lexsort((subsets, -sizes, cost[_slots(subsets)]))][: n // 4 + 1 + SPARE]
-        out.append(subsets)
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+def signatures(found: Subsets, cost: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes under which parts are filed, and their parts, in order. ``cost``: the rank of each slot."""
+    many = found.segments[found.row] > 1
+    rank = (found.row << 40) + np.where(many, cost[_slots(found.hashes)].astype(np.int64) << 32, 0) - found.sizes
+    order = np.lexsort((found.hashes, rank))
+    # a set that is similar to one of n, up to 5 n / 4 large, differs in n / 4 shingles at most
+    filed = order[np.arange(len(order)) - _starts(found.segments)[found.row] < (found.n // 4 + 1 + SPARE)[found.row]]
+    hashes, part = np.append(found.hashes[filed], found.fewer[0]), found.part[np.append(found.row[filed], found.fewer[1])]
+    order = np.argsort(part, kind="stable")
+    return hashes[order], part[order]
 
 
 def _subset_costs(docs: DataFrame) -> np.ndarray:
@@ -159,9 +246,8 @@ def _subset_costs(docs: DataFrame) -> np.ndarray:
         total = np.zeros(COST_SLOTS, np.int64)
         for batch in batches:
             for _, texts in text_slices(batch.column("text")):
-                found = [_subsets(s, end)[0] for s in shingle_sets(texts) if len(s) > 7 for end in _bands(len(s))]
-                if found:
-                    total += np.bincount(_slots(np.concatenate(found)), minlength=COST_SLOTS)
+                found = find_subsets(cut_sets(shingle_sets(texts)))
+                np.add.at(total, _slots(found.hashes[found.n[found.row] > 7]), 1)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], names=["slot", "n"])
 
@@ -175,25 +261,33 @@ def _subset_costs(docs: DataFrame) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, cost: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, ``same`` (hash of the whole set; null if empty), ``sketch`` and ``filed`` (signatures)."""
+    """doc_id, n_shingles, ``same`` (hash of the whole set; null if empty) and of each part,
+    in ``filed``, its size and signatures, and in ``sketches``, its code and sketch."""
     sent = docs.sparkSession.sparkContext.broadcast(cost)
-    schema = keyed(docs, "doc_id", "n_shingles long, same binary, sketch array<long>, filed array<long>")
+    schema = keyed(docs, "doc_id", "n_shingles long, same binary, filed array<struct<n: int, keys: array<long>>>, sketches array<struct<code: int, sketch: array<long>>>")
+
+    def lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cost = sent.value
         for batch in batches:
             for at, texts in text_slices(batch.column("text")):
                 sets = shingle_sets(texts)
-                filed = [signatures(s, cost).view(np.int64) for s in sets]
-                whole = [np.array([s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)]).tobytes() if len(s) else None for s in sets]
-                ends = np.concatenate([[0], np.cumsum([len(f) for f in filed])]).astype(np.int32)
+                parts = cut_sets(sets)
+                keys, of = signatures(find_subsets(parts), cost)
+                sizes, count = np.diff(sets.bounds), len(parts.n)
+                whole = np.stack([_total(sets.hashes, sets.bounds), _total(mix(sets.hashes), sets.bounds)], axis=1)
+                filed = [pa.array(parts.n.astype(np.int32)), lists(keys.view(np.int64), np.bincount(of, minlength=count))]
+                sketches = [pa.array(parts.code.astype(np.int32)), lists(_parities(parts.hashes, parts.at, count), np.full(count, SKETCH_WORDS))]
+                order, owned = pa.array(np.argsort(parts.owner, kind="stable")), np.bincount(parts.owner, minlength=len(texts))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(at, len(texts)),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array(whole, pa.binary()),
-                        pa.array([_parities(s) for s in sets], pa.list_(pa.int64())),
-                        pa.ListArray.from_arrays(ends, np.concatenate(filed)),
+                        pa.array(sizes, pa.int64()),
+                        pa.array([x.tobytes() if n else None for x, n in zip(whole, sizes, strict=True)], pa.binary()),
+                        lists(pa.StructArray.from_arrays(filed, names=["n", "keys"]).take(order), owned),
+                        lists(pa.StructArray.from_arrays(sketches, names=["code", "sketch"]).take(order), owned),
                     ],
                     names=schema.names,
                 )
@@ -221,8 +315,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             similar = np.zeros(batch.num_rows, bool)
             for at, first in text_slices(batch.column("text_a")):
-                other = [s for _, texts in text_slices(batch.column("text_b").slice(at, len(first))) for s in shingle_sets(texts)]
-                for k, (x, y) in enumerate(zip(shingle_sets(first), other, strict=True)):
+                other = [s for _, texts in text_slices(batch.column("text_b").slice(at, len(first))) for s in shingle_sets(texts).each()]
+                for k, (x, y) in enumerate(zip(shingle_sets(first).each(), other, strict=True)):
                     if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
                         shared = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
                         similar[at + k] = 100 * shared >= percent * (len(x) + len(y) - shared)
@@ -247,46 +341,54 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     sets = _kept(_sets(docs, _subset_costs(docs)))
 
     # equal sets are one class, filed once under its smallest document
-    classes = sets.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.min_by("filed", "doc_id").alias("filed"), F.min_by("sketch", "doc_id").alias("sketch"), F.max("n_shingles").alias("n"))
+    classes = sets.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.min_by("filed", "doc_id").alias("filed"), F.min_by("sketches", "doc_id").alias("sketches"))
     order = Window.partitionBy("key").orderBy("doc_id")
     filed = _kept(
-        classes.select("doc_id", "n", F.explode("filed").alias("key"))
+        classes.select("doc_id", F.inline("filed"))
+        .select("doc_id", "n", F.explode("keys").alias("key"))
         .withColumns({"head": F.first("doc_id").over(order), "n_head": F.first("n").over(order), "next": F.lead("doc_id").over(order)})
         .where("doc_id != head or next is not null")  # a subset that one class alone has is done
         .drop("next")
     )
-    band = (F.col("key").bitwiseAND(63)).cast("int").alias("band")
+    place = F.col("key").bitwiseAND(0xFFFF).cast("int").alias("place")  # part and band
     tried = (
         filed.where("doc_id != head")
-        .groupBy(F.col("head").alias("a"), F.col("doc_id").alias("b"), F.col("n_head").alias("n_b"), "n", band)
+        .groupBy(F.col("head").alias("a"), F.col("doc_id").alias("b"), F.col("n_head").alias("n_b"), "n", place)
         .agg((4 * F.count("*")).alias("shared"))  # other documents head some of the groups that a pair shares
         .where(_least_shared(percent))
         .groupBy("b")
         .agg(F.sort_array(F.collect_list(F.struct("shared", (-F.col("a")).alias("head"))), False).alias("heads"))
-        .select(F.explode(F.slice("heads", 1, HEADS)).alias("at"), "b")
-        .select((-F.col("at.head")).alias("a"), "b")
-        .distinct()
+        .select(F.explode(F.slice(F.array_distinct("heads.head"), 1, HEADS)).alias("head"), "b")
+        .select((-F.col("head")).alias("a"), "b")
     )
     links = _verified(tried, docs, percent).checkpoint()
     joined = connected_components(links).toDF("doc_id", "component")
 
     # a group whose documents are not one component yet: compare across its components
-    parts = filed.join(joined, "doc_id", "left").select("key", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
-    several = parts.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")).where("low != high")
-    common = Window.partitionBy("doc_id", band).orderBy(F.desc("members"), "key")
-    sketches = classes.select("doc_id", "sketch")
+    spread = filed.join(joined, "doc_id", "left").select("key", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
+    several = spread.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")).where("low != high")
+    common = Window.partitionBy("doc_id", place).orderBy(F.desc("members"), "key")
     left = _kept(
-        parts.join(several.select("key", "members"), "key")
+        spread.join(several.select("key", "members"), "key")
         .withColumns({"spared": F.expr(_spared("n", "cast(key & 63 as int)")), "rank": F.row_number().over(common)})
         .where("rank > spared")
-        .join(sketches, "doc_id")
-        .select("key", "doc_id", "n", "component", "spared", "sketch")
+        .drop("members", "rank")
+    )
+    # groups of the same documents make the same pairs, so one stands for all of them
+    members = [F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"hash{i}") for i in range(2)]
+    groups = left.groupBy("key").agg(F.count("*").alias("size"), *members).where("size > 1")
+    groups = groups.groupBy(place, "size", "hash0", "hash1").agg(F.min("key").alias("key"), F.count("*").alias("times"))
+    left = _kept(
+        left.join(groups.select("key", "times"), "key")
+        .withColumn("code", F.expr("cast(key >> 6 & 1023 as int)"))
+        .join(classes.select("doc_id", F.inline("sketches")), ["doc_id", "code"])
+        .select("key", "doc_id", "n", "component", "spared", "sketch", "times")
     )
     rest = (
-        left.join(left.toDF("key", "b", "n_b", "other", "spared_b", "sketch_b"), "key")
+        left.join(left.drop("times").toDF("key", "b", "n_b", "other", "spared_b", "sketch_b"), "key")
         .where(f"doc_id < b and component != other and 100 * least(n, n_b) >= {percent} * greatest(n, n_b) and {_may_be_similar()}")
-        .groupBy(F.col("doc_id").alias("a"), "b", "n", "n_b", band)
-        .agg((F.count("*") + F.max(F.greatest("spared", "spared_b"))).alias("shared"))
+        .groupBy(F.col("doc_id").alias("a"), "b", "n", "n_b", place)
+        .agg((F.sum("times") + F.max(F.greatest("spared", "spared_b"))).alias("shared"))
         .where(_least_shared(percent))
         .select("a", "b")
         .distinct()
