@@ -58,3 +58,14 @@ def test_long_texts_are_linked(spark):
     near[::60], far[::25] = ["new"] * len(near[::60]), ["other"] * len(far[::25])  # about 85 and 67 percent similar
     docs = spark.createDataFrame([(3, " ".join(words)), (5, " ".join(near)), (7, " ".join(far))], "doc_id long, text string")
     assert {r.doc_id: r.component_id for r in shingle_join.similar_documents(docs).collect()} == {3: 3, 5: 3, 7: 7}
+
+
+def test_only_repeated_subsets_are_filed(spark):
+    rng = random.Random(9)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(rng.choice([5, 9, 40, 300]))) for _ in range(200)]
+    texts += [f"{text} more" for text in texts[:10]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    filed = {r.doc_id: sum(len(part["keys"]) for part in r.filed) for r in shingle_join._sets(docs, *shingle_join._repeated_subsets(docs, 10**6)).collect()}
+    pairs = [(i, 200 + i) for i in range(10) if len(texts[i].split()) > 9]
+    assert pairs and all(filed[a] and filed[b] for a, b in pairs)
+    assert sum(filed[i] for i in range(10, 200)) < 200  # there are about 30 for each text

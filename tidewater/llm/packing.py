@@ -94,7 +94,7 @@ def pack_distinct(docs: DataFrame, capacity: int = 8192) -> DataFrame:
 
     Copies are the groups of ``similar_documents``, whatever the case of their letters.
     """
-    groups = similar_documents(docs.select("doc_id", F.lower("text").alias("text"))).groupBy("doc_id").agg(F.min("component_id").alias("copies"))
+    groups = similar_documents(docs.select("doc_id", "text"), any_case=True).groupBy("doc_id").agg(F.min("component_id").alias("copies"))
     sized = docs.select("doc_id", F.octet_length("text").alias("length"), "source")
     return pack_documents(sized.join(groups, "doc_id", "left"), capacity)
 

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidewater.llm.frequent import frequent_bits, marked, text_size
+from tidewater.llm.frequent import hash_ranges as hash_ranges
 from tidewater.llm.words import mix, split_words, text_slices, windows
 from tidewater.runtime import run_dir
 from tidewater.sources.tables import read_table
@@ -34,8 +36,6 @@ _GAP = _BREAK | np.isin(np.arange(256), [0x20, 0x09])
 
 #: Hashes or phrases that a task gathers before it sends them on.
 HELD = 2_000_000
-#: Bytes of hashes that are judged together in the first count. Spark hands them over in one piece.
-PART_BYTES = 1 << 23
 #: Phrases handed over to Spark at once.
 SENT = 50_000
 
@@ -83,59 +83,15 @@ def slices(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[pa
             yield langs, find_grams(texts, mix(salt + np.uint64(1))[langs.indices.to_numpy()], longest)
 
 
-def hash_ranges(held: list[np.ndarray], least: int, part_bits: int) -> pa.RecordBatch:
-    """Deal the hashes in ``held``, which is emptied, to 2 ** ``part_bits`` ranges.
+def frequent_phrases(docs: DataFrame, longest: int, least: int, bits: int) -> np.ndarray:
+    """A bit table that marks the phrases which occur ``least`` times, see :func:`frequent_bits`."""
 
-    Each keeps the 32 bits that follow those of its range, and is sent ``least`` times at most.
-    """
-    codes = np.concatenate(held)
-    held.clear()
-    codes.sort()
-    new = np.ones(len(codes), bool)
-    np.not_equal(codes[least:], codes[:-least], out=new[least:])
-    codes = codes[new]
-    edges = np.searchsorted(codes, np.arange(1, 1 << part_bits, dtype=np.uint64) << np.uint64(64 - part_bits))
-    codes <<= np.uint64(part_bits)
-    codes >>= np.uint64(32)
-    parts = [x.tobytes() for x in np.split(codes.astype(np.uint32), edges)]
-    return pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts), dtype=np.int32)), pa.array(parts, pa.binary())], names=["part", "codes"])
-
-
-def frequent_bits(docs: DataFrame, longest: int, least: int, bits: int) -> np.ndarray:
-    """A table of 2 ** ``bits`` bits; the first bits of a phrase's hash lead to a set bit if it occurs ``least`` times.
-
-    Tasks send hashes by range, so that each range is sorted and judged by itself. A
-    hash that a task has met ``least`` times is not sent again, so none fills a range.
-    """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # a word has six bytes or so, and up to `longest` phrases of four bytes begin at it
-    part_bits = min(bits, max(5, int(size * longest * 4 // 6 // PART_BYTES).bit_length()))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for _, grams in slices(batches, longest):
-            held += [codes for _, _, codes, _ in grams.sizes]
-            n += sum(len(codes) for _, _, codes, _ in grams.sizes)
-            if n >= HELD:
-                yield hash_ranges(held, least, part_bits)
-                n = 0
-        if n:
-            yield hash_ranges(held, least, part_bits)
-
-    def judge(part: pa.Table) -> pa.Table:
-        codes = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in part["codes"]])
-        codes.sort()
-        often = codes[least - 1 :][codes[least - 1 :] == codes[: len(codes) - least + 1]]
-        table = np.zeros(1 << (bits - part_bits), bool)
-        table[often.astype(np.uint64) >> np.uint64(32 - bits + part_bits)] = True
-        return pa.table({"part": part["part"][:1], "codes": pa.array([np.packbits(table).tobytes()], pa.binary())})
-
-    schema = "part int, codes binary"
-    found = docs.mapInArrow(send, schema).groupBy("part").applyInArrow(judge, schema)
-    out = np.zeros((1 << part_bits, (1 << (bits - part_bits)) // 8), np.uint8)
-    for part, table in found.collect():
-        out[part] = np.frombuffer(table, np.uint8)
-    return out.ravel()
+            yield from (codes for _, _, codes, _ in grams.sizes)
+
+    # a word has six bytes or so, and up to `longest` phrases begin at it
+    return frequent_bits(docs, find, text_size(docs) * longest // 6, least, bits, HELD)[0]
 
 
 def count_phrases(docs: DataFrame, longest: int, least: int, bits: int = 27) -> DataFrame:
@@ -144,7 +100,7 @@ def count_phrases(docs: DataFrame, longest: int, least: int, bits: int = 27) ->
     Returns lang, phrase, size (words in it) and f (its count). The row of the empty phrase,
     of size 0, counts all words. A larger ``bits`` costs memory and spares large corpora work.
     """
-    often = frequent_bits(docs, longest, least, bits)
+    often = frequent_phrases(docs, longest, least, bits)
     schema = "lang string, phrase string, size int, f long"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,8 +118,7 @@ def count_phrases(docs: DataFrame, longest: int, least: int, bits: int = 27) ->
                 if size == 1:  # all words, frequent or not
                     words = np.bincount(owner, minlength=len(langs))
                     held.append(table(langs, np.arange(len(langs)), pa.array([""] * len(langs), pa.string()), 0).set_column(3, "f", pa.array(words)))
-                at = (codes >> np.uint64(64 - bits)).astype(np.int64)
-                passed = np.flatnonzero((often[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1)
+                passed = np.flatnonzero(marked(often, codes))
                 lengths = ends[passed] - starts[passed]
                 offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
                 data = grams.text[spans(starts[passed], lengths)]

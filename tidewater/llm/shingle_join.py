@@ -16,6 +16,8 @@ segment's subset, and only documents that share one are compared.
   documents with the same one, as counted over the whole corpus; of equally
   common ones the shorter costs more. That leaves out empty segments and segments
   full of a passage that many documents quote.
+* Most subsets are in one document only. A first pass over the corpus finds those that
+  occur again, and no others are written or sent.
 * Sets of 4 to 7 shingles may differ in one only. They are filed as one segment
   with all its one-deletion neighbours, which costs less than cutting them up.
 
@@ -42,6 +44,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidewater.llm.components import connected_components
+from tidewater.llm.frequent import frequent_bits, marked, text_size
 from tidewater.llm.schemas import keyed
 from tidewater.llm.words import mix, split_words, text_slices, windows
 from tidewater.runtime import checkpoint_root, run_dir
@@ -64,6 +67,9 @@ WHOLE = 768
 DOUBLINGS = 8
 #: Counters for subsets, by hash. A busy one stands out from the average.
 COST_SLOTS = 1 << 18
+#: The table of subsets that occur twice has up to 2 ** TABLE_BITS bits (32 MB). The fuller it
+#: gets with a large corpus, the more subsets are filed that no other document has.
+TABLE_BITS = 28
 
 
 class Sets(NamedTuple):
@@ -239,43 +245,44 @@ def signatures(found: Subsets, cost: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return hashes[order], part[order]
 
 
-def _subset_costs(docs: DataFrame) -> np.ndarray:
-    """How busy each slot is over all documents: 0 up to four times the average, then by powers of two."""
+def _repeated_subsets(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A bit table that marks all subsets which occur twice, and how busy each slot is over
+    all documents: 0 up to four times the average, then by powers of two. ``size``: bytes of text."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COST_SLOTS, np.int64)
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             for _, texts in text_slices(batch.column("text")):
                 found = find_subsets(cut_sets(shingle_sets(texts)))
-                np.add.at(total, _slots(found.hashes[found.n[found.row] > 7]), 1)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], names=["slot", "n"])
+                yield found.hashes
+                yield found.fewer[0]
 
-    rows = docs.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).checkpoint()
-    mean = rows.agg(F.sum("n") / COST_SLOTS).first()[0] or 1.0
-    busy = rows.where(F.col("n") > 4 * mean).toArrow()  # at most a quarter of the slots
-    cost = np.zeros(COST_SLOTS, np.uint8)
-    if len(busy):
-        cost[busy["slot"].to_numpy()] = np.log2(busy["n"].to_numpy() / mean).astype(np.uint8)
-    return cost
+    # a word has six bytes or so, and there is a subset for every two or three of them
+    expected = size // 15
+    bits = min(TABLE_BITS, max(10, (32 * expected).bit_length()))
+    repeated, total = frequent_bits(docs.select("text"), find, expected, 2, bits, tally_bits=COST_SLOTS.bit_length() - 1)
+    mean = total.mean() or 1.0
+    return repeated, np.log2(np.where(total > 4 * mean, total / mean, 1)).astype(np.uint8)
 
 
-def _sets(docs: DataFrame, cost: np.ndarray) -> DataFrame:
+def _sets(docs: DataFrame, repeated: np.ndarray, cost: np.ndarray) -> DataFrame:
     """doc_id, n_shingles, ``same`` (hash of the whole set; null if empty) and of each part,
-    in ``filed``, its size and signatures, and in ``sketches``, its code and sketch."""
-    sent = docs.sparkSession.sparkContext.broadcast(cost)
+    in ``filed``, its size and those signatures that may occur again, and in ``sketches``,
+    its code and sketch."""
+    sent = docs.sparkSession.sparkContext.broadcast((repeated, cost))
     schema = keyed(docs, "doc_id", "n_shingles long, same binary, filed array<struct<n: int, keys: array<long>>>, sketches array<struct<code: int, sketch: array<long>>>")
 
     def lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
         return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cost = sent.value
+        repeated, cost = sent.value
         for batch in batches:
             for at, texts in text_slices(batch.column("text")):
                 sets = shingle_sets(texts)
                 parts = cut_sets(sets)
                 keys, of = signatures(find_subsets(parts), cost)
+                again = marked(repeated, keys)
+                keys, of = keys[again], of[again]
                 sizes, count = np.diff(sets.bounds), len(parts.n)
                 whole = np.stack([_total(sets.hashes, sets.bounds), _total(mix(sets.hashes), sets.bounds)], axis=1)
                 filed = [pa.array(parts.n.astype(np.int32)), lists(keys.view(np.int64), np.bincount(of, minlength=count))]
@@ -325,20 +332,23 @@ def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
+def similar_documents(docs: DataFrame, percent: int = 80, any_case: bool = False) -> DataFrame:
     """Components of documents (doc_id: long, text) linked by shingle similarity.
 
     Two documents link when 100 * intersection >= ``percent`` * union of their
     shingle sets; ``percent`` may be 80 or more. Returns doc_id, ``n_shingles`` (set
     size) and ``component_id``, the smallest doc_id that links reach from it. A text
     that is null or has no word has an empty set and links with nothing. Repeated
-    ids count as one document, by the text that is found first.
+    ids count as one document, by the text that is found first. A-Z count as a-z, and
+    with ``any_case`` all other capitals as small letters too.
     """
     if percent < 80:
         raise ValueError("documents are filed for a similarity of 80 percent or more")
     checkpoint_root(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = _kept(_sets(docs, _subset_costs(docs)))
+    docs, size = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), text_size(docs)
+    if any_case:
+        docs = docs.withColumn("text", F.lower("text"))
+    sets = _kept(_sets(docs, *_repeated_subsets(docs, size)))
 
     # equal sets are one class, filed once under its smallest document
     classes = sets.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.min_by("filed", "doc_id").alias("filed"), F.min_by("sketches", "doc_id").alias("sketches"))
