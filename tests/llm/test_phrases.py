@@ -6,6 +6,7 @@ import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidewater.llm import phrases
@@ -74,3 +75,15 @@ def test_few_hashes_are_sent_as_often_as_needed():
     batch = phrases.hash_ranges([np.array([7, 7, 7, 7, 9], np.uint64) << np.uint64(40)], 3, 5)
     assert sum(map(len, batch["codes"].to_pylist())) == 4 * 4
     assert sum(map(len, phrases.hash_ranges([np.array([7], np.uint64)], 3, 5)["codes"].to_pylist())) == 4
+
+
+def test_counts_are_sent_without_a_second_copy_in_memory(monkeypatch):
+    monkeypatch.setattr(phrases, "HELD", 10**8)  # so that all are sent at the end
+    texts = [" ".join(f"w{i}" for i in range(k, k + 5000)) for k in range(0, 400_000, 5000)]
+    rows = pa.record_batch({"lang": ["en"] * len(texts), "text": texts})
+    before, size, most = pa.total_allocated_bytes(), 0, 0
+    for batch in phrases.frequent_counts(iter([rows]), 3, np.full(1 << 10, 255, np.uint8)):
+        most = max(most, pa.total_allocated_bytes() - before)
+        size += batch.num_rows
+    assert size == 3 * 400_000 - 3 * len(texts) + 1  # one row counts all words
+    assert most < 50 * size  # a row takes about 36 bytes

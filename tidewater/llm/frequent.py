@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Hashes that a task gathers before it sends them on.
-HELD = 2_000_000
+HELD = 1_000_000
 #: Bytes of hashes that are judged together. Spark hands them over in one piece.
-PART_BYTES = 1 << 23
+PART_BYTES = 1 << 21
 #: Ranges of hashes whose sizes are sent together.
 TALLY = 1 << 12
 

@@ -35,7 +35,7 @@ _BREAK = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _GAP = _BREAK | np.isin(np.arange(256), [0x20, 0x09])
 
 #: Hashes or phrases that a task gathers before it sends them on.
-HELD = 2_000_000
+HELD = 1_000_000
 #: Phrases handed over to Spark at once.
 SENT = 50_000
 
@@ -94,6 +94,43 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int, bits: int) -> np
     return frequent_bits(docs, find, text_size(docs) * longest // 6, least, bits, HELD)[0]
 
 
+def merged(held: list[pa.Table]) -> pa.Table:
+    """One row for each lang, phrase and size in ``held``, which is emptied, with the sum of f."""
+    rows = pa.concat_tables(held)
+    held.clear()
+    sums = rows.group_by(["lang", "phrase", "size"], use_threads=False).aggregate([("f", "sum")])
+    return sums.select(["lang", "phrase", "size", "f_sum"]).rename_columns(["lang", "phrase", "size", "f"])
+
+
+def frequent_counts(batches: Iterator[pa.RecordBatch], longest: int, often: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Counts (lang, phrase, size, f) of those phrases in the rows (lang, text) that ``often`` marks, and of all words."""
+
+    def table(langs: pa.Array, owner: np.ndarray, phrases: pa.Array, size: int) -> pa.Table:
+        lang = langs.take(pa.array(owner)).cast(pa.string())
+        return pa.table({"lang": lang, "phrase": phrases, "size": pa.array(np.full(len(owner), size, np.int32)), "f": pa.array(np.ones(len(owner), np.int64))})
+
+    held, fresh = [], 0
+    for langs, grams in slices(batches, longest):
+        for size, (starts, ends, codes, owner) in enumerate(grams.sizes, 1):
+            if size == 1:  # all words, frequent or not
+                words = np.bincount(owner, minlength=len(langs))
+                held.append(table(langs, np.arange(len(langs)), pa.array([""] * len(langs), pa.string()), 0).set_column(3, "f", pa.array(words)))
+            passed = np.flatnonzero(marked(often, codes))
+            lengths = ends[passed] - starts[passed]
+            offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+            data = grams.text[spans(starts[passed], lengths)]
+            phrases = pa.StringArray.from_buffers(len(passed), pa.py_buffer(offsets), pa.py_buffer(data))
+            held.append(merged([table(langs, owner[passed], phrases, size)]))
+            fresh += len(held[-1])
+        if fresh > HELD // 4:
+            held, fresh = [merged(held)], 0
+            if len(held[0]) > HELD // 2:
+                yield from held.pop().to_batches(SENT)
+    if held:
+        yield from merged(held).to_batches(SENT)
+    pa.default_memory_pool().release_unused()  # the process stays for later tasks
+
+
 def count_phrases(docs: DataFrame, longest: int, least: int, bits: int = 27) -> DataFrame:
     """Per language, each word and phrase (up to ``longest`` words) that occurs ``least`` times or more.
 
@@ -101,39 +138,8 @@ def count_phrases(docs: DataFrame, longest: int, least: int, bits: int = 27) ->
     of size 0, counts all words. A larger ``bits`` costs memory and spares large corpora work.
     """
     often = frequent_phrases(docs, longest, least, bits)
-    schema = "lang string, phrase string, size int, f long"
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def merged(held: list[pa.Table]) -> pa.Table:
-            sums = pa.concat_tables(held).group_by(["lang", "phrase", "size"], use_threads=False).aggregate([("f", "sum")])
-            return sums.select(["lang", "phrase", "size", "f_sum"]).rename_columns(["lang", "phrase", "size", "f"])
-
-        def table(langs: pa.Array, owner: np.ndarray, phrases: pa.Array, size: int) -> pa.Table:
-            lang = langs.take(pa.array(owner)).cast(pa.string())
-            return pa.table({"lang": lang, "phrase": phrases, "size": pa.array(np.full(len(owner), size, np.int32)), "f": pa.array(np.ones(len(owner), np.int64))})
-
-        held, fresh = [], 0
-        for langs, grams in slices(batches, longest):
-            for size, (starts, ends, codes, owner) in enumerate(grams.sizes, 1):
-                if size == 1:  # all words, frequent or not
-                    words = np.bincount(owner, minlength=len(langs))
-                    held.append(table(langs, np.arange(len(langs)), pa.array([""] * len(langs), pa.string()), 0).set_column(3, "f", pa.array(words)))
-                passed = np.flatnonzero(marked(often, codes))
-                lengths = ends[passed] - starts[passed]
-                offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-                data = grams.text[spans(starts[passed], lengths)]
-                phrases = pa.StringArray.from_buffers(len(passed), pa.py_buffer(offsets), pa.py_buffer(data))
-                held.append(merged([table(langs, owner[passed], phrases, size)]))
-                fresh += len(held[-1])
-            if fresh > HELD // 4:
-                held, fresh = [merged(held)], 0
-                if len(held[0]) > HELD // 2:
-                    yield from held.pop().to_batches(SENT)
-        if held:
-            yield from merged(held).to_batches(SENT)
-
     return (
-        docs.mapInArrow(count, schema)
+        docs.mapInArrow(lambda batches: frequent_counts(batches, longest, often), "lang string, phrase string, size int, f long")
         .groupBy("lang", "phrase", "size")
         .agg(F.sum("f").alias("f"))
         .where((F.col("f") >= least) | (F.col("size") == 0))
