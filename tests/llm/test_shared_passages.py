@@ -1,5 +1,6 @@
 """Texts that quote one passage at length but are not near duplicates."""
 
+import pickle
 import random
 
 import numpy as np
@@ -69,3 +70,10 @@ def test_only_repeated_subsets_are_filed(spark):
     pairs = [(i, 200 + i) for i in range(10) if len(texts[i].split()) > 9]
     assert pairs and all(filed[a] and filed[b] for a, b in pairs)
     assert sum(filed[i] for i in range(10, 200)) < 200  # there are about 30 for each text
+
+
+def test_the_table_of_repeated_subsets_is_small_in_the_driver(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"w{i // 2}x{k}" for k in range(60))) for i in range(400)], "doc_id long, text string")
+    table, _ = shingle_join._repeated_subsets(docs, 10**7)  # room for many more documents
+    bits = table.unpacked()
+    assert np.unpackbits(bits).sum() > 1000 and len(pickle.dumps(table)) < len(bits) / 20

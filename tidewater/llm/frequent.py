@@ -9,6 +9,7 @@ frequent hash. It lets some others through, more of them the larger the corpus.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,24 @@ PART_BYTES = 1 << 21
 TALLY = 1 << 12
 
 
+class BitTable(NamedTuple):
+    """A table of bits in compressed ``pieces`` of ``size`` bytes each; a piece without set bits is empty.
+
+    Few bits are set, so the driver can hold it and hand it on in a small part of its size.
+    """
+
+    pieces: list[bytes]
+    size: int
+
+    def unpacked(self) -> np.ndarray:
+        """The table for :func:`marked`."""
+        table = np.zeros((len(self.pieces), self.size), np.uint8)
+        for at, piece in enumerate(self.pieces):
+            if piece:
+                table[at] = np.frombuffer(pa.decompress(piece, self.size, codec="zstd"), np.uint8)
+        return table.ravel()
+
+
 def hash_ranges(held: list[np.ndarray], least: int, part_bits: int) -> pa.RecordBatch:
     """Deal the hashes in ``held``, which is emptied, to 2 ** ``part_bits`` ranges.
 
@@ -49,7 +68,7 @@ def marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def frequent_bits(
     docs: DataFrame, find: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], expected: int, least: int, bits: int, held: int = HELD, tally_bits: int = 0
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[BitTable, np.ndarray]:
     """A table of 2 ** ``bits`` bits that marks the hashes (64 bits) which ``find`` yields ``least`` times for ``docs``.
 
     Tasks send hashes by range, so that each range is sorted and judged by itself. A
@@ -83,19 +102,19 @@ def frequent_bits(
         often = codes[least - 1 :][codes[least - 1 :] == codes[: len(codes) - least + 1]]
         table = np.zeros(1 << (bits - part_bits), bool)
         table[often.astype(np.uint64) >> np.uint64(32 - bits + part_bits)] = True
-        return pa.table({"part": part["part"][:1], "codes": pa.array([np.packbits(table).tobytes()], pa.binary())})
+        return pa.table({"part": part["part"][:1], "codes": pa.array([pa.compress(np.packbits(table), codec="zstd", asbytes=True)], pa.binary())})
 
     schema = "part int, codes binary"
     found = docs.mapInArrow(send, schema).groupBy("part").applyInArrow(judge, schema)
-    out = np.zeros((1 << part_bits, (1 << (bits - part_bits)) // 8), np.uint8)
+    pieces = [b""] * (1 << part_bits)
     tally = np.zeros(1 << tally_bits, np.int64)
     for part, codes in found.collect():
         if part < 0:
             counts = np.frombuffer(codes, np.int64)
             tally[(-1 - part) * TALLY :][: len(counts)] = counts
         else:
-            out[part] = np.frombuffer(codes, np.uint8)
-    return out.ravel(), tally
+            pieces[part] = bytes(codes)
+    return BitTable(pieces, (1 << (bits - part_bits)) // 8), tally
 
 
 def text_size(docs: DataFrame) -> int:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidewater.llm.frequent import frequent_bits, marked, text_size
+from tidewater.llm.frequent import BitTable, frequent_bits, marked, text_size
 from tidewater.llm.frequent import hash_ranges as hash_ranges
 from tidewater.llm.words import mix, split_words, text_slices, windows
 from tidewater.runtime import run_dir
@@ -83,7 +83,7 @@ def slices(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[pa
             yield langs, find_grams(texts, mix(salt + np.uint64(1))[langs.indices.to_numpy()], longest)
 
 
-def frequent_phrases(docs: DataFrame, longest: int, least: int, bits: int) -> np.ndarray:
+def frequent_phrases(docs: DataFrame, longest: int, least: int, bits: int) -> BitTable:
     """A bit table that marks the phrases which occur ``least`` times, see :func:`frequent_bits`."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -139,7 +139,7 @@ def count_phrases(docs: DataFrame, longest: int, least: int, bits: int = 27) ->
     """
     often = frequent_phrases(docs, longest, least, bits)
     return (
-        docs.mapInArrow(lambda batches: frequent_counts(batches, longest, often), "lang string, phrase string, size int, f long")
+        docs.mapInArrow(lambda batches: frequent_counts(batches, longest, often.unpacked()), "lang string, phrase string, size int, f long")
         .groupBy("lang", "phrase", "size")
         .agg(F.sum("f").alias("f"))
         .where((F.col("f") >= least) | (F.col("size") == 0))

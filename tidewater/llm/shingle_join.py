@@ -44,7 +44,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidewater.llm.components import connected_components
-from tidewater.llm.frequent import frequent_bits, marked, text_size
+from tidewater.llm.frequent import BitTable, frequent_bits, marked, text_size
 from tidewater.llm.schemas import keyed
 from tidewater.llm.words import mix, split_words, text_slices, windows
 from tidewater.runtime import checkpoint_root, run_dir
@@ -245,7 +245,7 @@ def signatures(found: Subsets, cost: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return hashes[order], part[order]
 
 
-def _repeated_subsets(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _repeated_subsets(docs: DataFrame, size: int) -> tuple[BitTable, np.ndarray]:
     """A bit table that marks all subsets which occur twice, and how busy each slot is over
     all documents: 0 up to four times the average, then by powers of two. ``size``: bytes of text."""
 
@@ -264,7 +264,7 @@ def _repeated_subsets(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarra
     return repeated, np.log2(np.where(total > 4 * mean, total / mean, 1)).astype(np.uint8)
 
 
-def _sets(docs: DataFrame, repeated: np.ndarray, cost: np.ndarray) -> DataFrame:
+def _sets(docs: DataFrame, repeated: BitTable, cost: np.ndarray) -> DataFrame:
     """doc_id, n_shingles, ``same`` (hash of the whole set; null if empty) and of each part,
     in ``filed``, its size and those signatures that may occur again, and in ``sketches``,
     its code and sketch."""
@@ -275,7 +275,8 @@ def _sets(docs: DataFrame, repeated: np.ndarray, cost: np.ndarray) -> DataFrame:
         return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated, cost = sent.value
+        table, cost = sent.value
+        repeated = table.unpacked()
         for batch in batches:
             for at, texts in text_slices(batch.column("text")):
                 sets = shingle_sets(texts)
