@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tidewater.llm import phrases
@@ -87,3 +88,16 @@ def test_counts_are_sent_without_a_second_copy_in_memory(monkeypatch):
         size += batch.num_rows
     assert size == 3 * 400_000 - 3 * len(texts) + 1  # one row counts all words
     assert most < 50 * size  # a row takes about 36 bytes
+
+
+def test_counts_travel_in_a_third_of_their_room():
+    rng = np.random.default_rng(5)
+    langs = ["en", "de"]
+    found = sorted({(langs[a % 2], f"word{a} word{b}") for a, b in rng.integers(0, 900, (60_000, 2)).tolist()})
+    rows = pa.record_batch({"lang": [x for x, _ in found], "phrase": [x for _, x in found], "size": pa.array([2] * len(found), pa.int32()), "f": [1 + i % 12 for i in range(len(found))]})
+    total = pa.record_batch({"lang": langs, "phrase": ["", ""], "size": pa.array([0, 0], pa.int32()), "f": [3, 4]})
+    blocks = pa.Table.from_batches(phrases.pack_counts(iter([*pa.Table.from_batches([rows, rows]).to_batches(1000), total]), 8))
+    assert blocks.num_rows == 2 * 8 and blocks.nbytes < 2 * rows.nbytes / 3
+    summed = pa.concat_tables(phrases.sum_counts(blocks.filter(pc.equal(blocks["part"], k)), 10) for k in range(8))
+    want = [(lang, phrase, 2, 2 * (1 + i % 12)) for i, (lang, phrase) in enumerate(found) if 2 * (1 + i % 12) >= 10]
+    assert sorted(tuple(r.values()) for r in summed.to_pylist()) == sorted([*want, ("en", "", 0, 3), ("de", "", 0, 4)])

@@ -8,7 +8,9 @@ needs a table of all counts.
 Most phrases of a corpus occur once or twice. To spare them the way through strings
 and shuffles, a first pass sends four bytes of hash per occurrence and marks the
 hashes that are frequent enough in a bit table of fixed size. The table never misses
-a frequent phrase, and the second pass counts exactly what it lets through.
+a frequent phrase, and the second pass counts exactly what it lets through. Every task
+meets many frequent phrases, most of them a few times only. So their counts travel in
+compressed blocks, dealt out by hash, and each part of them is summed by itself.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql.window import Window
 
 from tidewater.llm.frequent import BitTable, frequent_bits, marked, text_size
 from tidewater.llm.frequent import hash_ranges as hash_ranges
-from tidewater.llm.words import mix, split_words, text_slices, windows
+from tidewater.llm.words import hash_words, mix, split_words, text_slices, windows
 from tidewater.runtime import run_dir
 from tidewater.sources.tables import read_table
 
@@ -36,8 +38,10 @@ _GAP = _BREAK | np.isin(np.arange(256), [0x20, 0x09])
 
 #: Hashes or phrases that a task gathers before it sends them on.
 HELD = 1_000_000
-#: Phrases handed over to Spark at once.
-SENT = 50_000
+#: Occurrences of phrases in the whole corpus for each part of the counts that is summed by
+#: itself, and how many parts there are at least. Of so many, tasks send some 1.5 million counts.
+PART_PHRASES = 1 << 23
+LEAST_PARTS = 128
 
 
 class Grams(NamedTuple):
@@ -83,15 +87,14 @@ def slices(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[pa
             yield langs, find_grams(texts, mix(salt + np.uint64(1))[langs.indices.to_numpy()], longest)
 
 
-def frequent_phrases(docs: DataFrame, longest: int, least: int, bits: int) -> BitTable:
+def frequent_phrases(docs: DataFrame, longest: int, least: int, expected: int, bits: int) -> BitTable:
     """A bit table that marks the phrases which occur ``least`` times, see :func:`frequent_bits`."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for _, grams in slices(batches, longest):
             yield from (codes for _, _, codes, _ in grams.sizes)
 
-    # a word has six bytes or so, and up to `longest` phrases begin at it
-    return frequent_bits(docs, find, text_size(docs) * longest // 6, least, bits, HELD)[0]
+    return frequent_bits(docs, find, expected, least, bits, HELD)[0]
 
 
 def merged(held: list[pa.Table]) -> pa.Table:
@@ -125,24 +128,74 @@ def frequent_counts(batches: Iterator[pa.RecordBatch], longest: int, often: np.n
         if fresh > HELD // 4:
             held, fresh = [merged(held)], 0
             if len(held[0]) > HELD // 2:
-                yield from held.pop().to_batches(SENT)
+                yield from held.pop().to_batches()
     if held:
-        yield from merged(held).to_batches(SENT)
+        yield from merged(held).to_batches()
     pa.default_memory_pool().release_unused()  # the process stays for later tasks
 
 
+def gathered(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``least`` rows or more; the last may have fewer."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= least:
+            yield pa.concat_batches(held)
+            held, n = [], 0
+    if n:
+        yield pa.concat_batches(held)
+
+
+def pack_counts(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Deal counts (lang, phrase, size, f) to ``parts`` by a hash of the phrase, a block for each part and language.
+
+    No phrase has a line end, so one stands between each two. A block takes about a
+    third of the room of its rows, if it has many.
+    """
+    for batch in gathered(batches, HELD // 4):
+        hashes, first = hash_words(batch["phrase"], gaps=np.zeros(256, bool))
+        key = np.zeros(batch.num_rows, np.int64)
+        key[np.diff(first) > 0] = (hashes % np.uint64(parts)).astype(np.int64)  # the empty phrase is in the first part
+        langs = batch["lang"].dictionary_encode()
+        key = key * len(langs.dictionary) + langs.indices.to_numpy()
+        order = np.argsort(key, kind="stable")
+        blocks, starts = np.unique(key[order], return_index=True)
+        edges = np.append(starts, len(order))
+        lines = pc.binary_join(pa.ListArray.from_arrays(edges.astype(np.int32), batch["phrase"].take(pa.array(order))), "\n").view(pa.binary())
+        counts = np.split(batch["f"].to_numpy()[order], starts[1:])
+        columns = [
+            pa.array((blocks // len(langs.dictionary)).astype(np.int32)),
+            langs.dictionary.take(pa.array(blocks % len(langs.dictionary))),
+            pa.array([zlib.compress(x.as_buffer(), 1) for x in lines], pa.binary()),
+            pa.array([zlib.compress(x.tobytes(), 1) for x in counts], pa.binary()),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, names=["part", "lang", "phrases", "counts"])
+
+
+def sum_counts(part: pa.Table, least: int) -> pa.Table:
+    """The rows (lang, phrase, size, f) of one part's blocks, summed; of phrases with ``least`` occurrences or more, and of all words."""
+    lines = pc.split_pattern(pa.array([zlib.decompress(x.as_buffer()) for x in part["phrases"]], pa.binary()).view(pa.string()), "\n")
+    phrases = lines.flatten()
+    size = pc.if_else(pc.equal(pc.binary_length(phrases), 0), 0, pc.add(pc.count_substring(phrases, " "), 1)).cast(pa.int32())
+    f = np.frombuffer(b"".join(zlib.decompress(x.as_buffer()) for x in part["counts"]), np.int64)
+    sums = merged([pa.table({"lang": part["lang"].take(pc.list_parent_indices(lines)), "phrase": phrases, "size": size, "f": pa.array(f)})])
+    return sums.filter(pc.or_(pc.greater_equal(sums["f"], least), pc.equal(sums["size"], 0)))
+
+
 def count_phrases(docs: DataFrame, longest: int, least: int, bits: int = 27) -> DataFrame:
     """Per language, each word and phrase (up to ``longest`` words) that occurs ``least`` times or more.
 
     Returns lang, phrase, size (words in it) and f (its count). The row of the empty phrase,
     of size 0, counts all words. A larger ``bits`` costs memory and spares large corpora work.
     """
-    often = frequent_phrases(docs, longest, least, bits)
+    expected = text_size(docs) * longest // 6  # a word has six bytes or so, and up to `longest` phrases begin at it
+    often = frequent_phrases(docs, longest, least, expected, bits)
+    parts = max(LEAST_PARTS, expected // PART_PHRASES)
     return (
-        docs.mapInArrow(lambda batches: frequent_counts(batches, longest, often.unpacked()), "lang string, phrase string, size int, f long")
-        .groupBy("lang", "phrase", "size")
-        .agg(F.sum("f").alias("f"))
-        .where((F.col("f") >= least) | (F.col("size") == 0))
+        docs.mapInArrow(lambda batches: pack_counts(frequent_counts(batches, longest, often.unpacked()), parts), "part int, lang string, phrases binary, counts binary")
+        .groupBy("part")
+        .applyInArrow(lambda part: sum_counts(part, least), "lang string, phrase string, size int, f long")
     )
 
 
